@@ -27,11 +27,11 @@ class ModelStore:
             raise ValueError(f"bad model name {name!r}")
         return f"{self.root}/{name}"
 
-    def save(self, name: str, model, status: DataFrame | None = None) -> str:
-        """Persist ``model`` under ``name``, replacing any model of that name."""
+    def save(self, name: str, model, extra: dict[str, DataFrame] | None = None) -> str:
+        """Persist ``model`` (and any ``extra`` frames, such as its evaluation
+        metrics) under ``name``, replacing any model of that name."""
         frames = dict(model.frames())
-        if status is not None:
-            frames["status"] = status
+        frames.update(extra or {})
         counts = frames["status"].agg(
             F.count(F.when(F.col("status") == "ok", 1)).alias("n_series"),
             F.count(F.when(F.col("status") != "ok", 1)).alias("n_skipped"),

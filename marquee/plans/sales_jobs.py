@@ -58,9 +58,6 @@ def sales_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_snapshot(spark, out_dir, "quarantine")
 
 
-MERGE_SPLIT = dt.datetime(2024, 7, 1)
-
-
 def merge_into_store(spark: SparkSession, table_dir: str, batch: DataFrame,
                      cinemas: DataFrame) -> str:
     """Upsert a batch of raw settlements into the current snapshot; commit a new one."""
@@ -70,17 +67,6 @@ def merge_into_store(spark: SparkSession, table_dir: str, batch: DataFrame,
     return write_snapshot(spark, table_dir, {"clean": new_clean, "quarantine": new_rejects})
 
 
-def sales_upsert_merge(spark: SparkSession, data_dir: str, split_at=MERGE_SPLIT,
-                       out_dir: str | None = None) -> DataFrame:
-    """Store the clean table of the settlements loaded before ``split_at``, then
-    merge the later loads into it by sale_id. The result equals a full ingest."""
-    out_dir = out_dir or new_run_dir(spark, "sales-merge")
-    raw, cinemas = _raw(spark, data_dir), _cinemas(spark, data_dir)
-    store_ingest(spark, raw.filter(F.col("loaded_at") < F.lit(split_at)), cinemas, out_dir)
-    merge_into_store(spark, out_dir, raw.filter(F.col("loaded_at") >= F.lit(split_at)), cinemas)
-    return read_snapshot(spark, out_dir, "clean")
-
-
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of tickets and money per cinema and ticket type."""
     return S.daily_totals(clean_sales(spark, data_dir))
