@@ -1,10 +1,13 @@
 """Each exactly specified job against its reference SQL, on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from marquee.plans import forecast_jobs, review_jobs, sales_jobs, stream_jobs
 from marquee.plans.reference_sql import reference_sql
 from tests.compare import assert_same
+from tests.conftest import data_root
 
 JOBS = {
     "sales_ingest": sales_jobs.sales_ingest,
@@ -44,5 +47,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(JOBS[name](spark, sf001), sf001, reference_sql()[name])
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.001", "odd"])
+def test_matches_reference_sql(spark, name, tables):
+    folder = os.path.join(data_root(), tables)
+    assert_same(JOBS[name](spark, folder), folder, reference_sql()[name])
