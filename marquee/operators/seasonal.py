@@ -90,7 +90,11 @@ def fit_seasonal_mean(df: DataFrame, series_cols: list[str], ts_col: str = "ml_d
     if on_error not in ("abort", "skip"):
         raise ValueError("on_error must be 'abort' or 'skip'")
     extra_cols = list(extra_cols)
-    status = fit_status(df, series_cols, ts_col, target)
+    # The input is read twice (status, then cell statistics); keep it for the
+    # second read, and store the small fitted tables so every later use of
+    # the model reads them instead of refitting.
+    df = df.persist()
+    status = fit_status(df, series_cols, ts_col, target).checkpoint()
     if on_error == "abort":
         check_abort(status, series_cols)
     ok = status.filter(F.col("status") == "ok").select(*series_cols)
@@ -99,7 +103,8 @@ def fit_seasonal_mean(df: DataFrame, series_cols: list[str], ts_col: str = "ml_d
     cell = (obs.groupBy(*series_cols, *fine)
             .agg(F.count(F.lit(1)).alias("__n"),
                  F.sum(target).alias("__s"),
-                 F.var_pop(F.col(target).cast("double")).alias("__vp")))
+                 F.var_pop(F.col(target).cast("double")).alias("__vp"))).checkpoint()
+    df.unpersist()
     series = (cell.groupBy(*series_cols)
               .agg(F.sum("__n").alias("n_obs"), F.sum("__s").alias("__total"),
                    F.sum(F.col("__vp") * F.col("__n")).alias("__rss"))

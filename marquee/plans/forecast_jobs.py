@@ -61,7 +61,7 @@ def horizon_rows(series: DataFrame, steps: int, ts_col: str = "ml_date_point") -
 def forecast_horizon(spark: SparkSession, data_dir: str, steps: int = 60,
                      coverage: float = 0.25) -> DataFrame:
     """Forecast the Senior series ``steps`` days past its last observation (seasonal mean)."""
-    series = senior_series(spark, data_dir).withColumn(
+    series = senior_series(spark, data_dir).checkpoint().withColumn(
         "day_of_week", iso_weekday(F.to_date("ml_date_point")))
     keyed, keys = with_single_series(series, [])
     model = fit_seasonal_mean(keyed, keys, on_error="abort")

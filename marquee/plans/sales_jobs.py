@@ -34,9 +34,17 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_ingest(spark: SparkSession, raw: DataFrame, cinemas: DataFrame, table_dir: str) -> str:
-    """Clean and quarantine ``raw`` and commit both as one snapshot version."""
-    clean, rejects = S.ingest(raw, cinemas)
-    return write_snapshot(spark, table_dir, {"clean": clean, "quarantine": rejects})
+    """Clean and quarantine ``raw`` and commit both as one snapshot version.
+
+    The validated rows are kept for the two writes so the raw table is
+    deduplicated once, not once per part.
+    """
+    checked = S.validate(S.latest_versions(raw.select(*S.RAW_COLUMNS)), cinemas).persist()
+    try:
+        return write_snapshot(spark, table_dir, {"clean": S.clean_rows(checked),
+                                                 "quarantine": S.reject_rows(checked)})
+    finally:
+        checked.unpersist()
 
 
 def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,8 +71,12 @@ def merge_into_store(spark: SparkSession, table_dir: str, batch: DataFrame,
     """Upsert a batch of raw settlements into the current snapshot; commit a new one."""
     clean = read_snapshot(spark, table_dir, "clean")
     rejects = read_snapshot(spark, table_dir, "quarantine")
-    new_clean, new_rejects, _ = S.merge_batch(clean, rejects, batch, cinemas)
-    return write_snapshot(spark, table_dir, {"clean": new_clean, "quarantine": new_rejects})
+    new_clean, new_rejects, checked = S.merge_batch(clean, rejects, batch, cinemas)
+    checked.persist()
+    try:
+        return write_snapshot(spark, table_dir, {"clean": new_clean, "quarantine": new_rejects})
+    finally:
+        checked.unpersist()
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
