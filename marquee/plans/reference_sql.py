@@ -467,4 +467,162 @@ def reference_sql() -> dict[str, str]:
         "review_translation_gaps": REVIEW_TRANSLATION_GAPS_SQL,
         "chat_conversation": CHAT_CONVERSATION_SQL,
         "prompt_template": PROMPT_TEMPLATE_SQL,
+        **_EXTRA,
     }
+
+
+# ------------------------------------------------------- text and enrichment
+# The pieces below are SQL builders over a relation ``src(id, text, ...)``.
+
+# A sentence is the shortest run ending in '.', '!' or '?' followed by white
+# space or the end of the text; whatever follows the last one is a sentence too.
+_SENTENCE_RE = r"(?s).*?[.!?](?:\s|$)|(?s).+"
+
+
+def _summary_sql(src: str, id_col: str, text_col: str, k: int = 2) -> str:
+    """SQL CTEs ``summ_out(id, summary, n_sentences, summary_chars)`` over ``src``."""
+    return rf"""
+summ_s AS (
+  SELECT {id_col} AS id, i AS si, regexp_replace(p[i], '^\s+|\s+$', '', 'g') AS sent
+  FROM (SELECT {id_col}, regexp_extract_all({text_col}, '{_SENTENCE_RE}') AS p FROM {src} WHERE {text_col} IS NOT NULL),
+       range(1, len(p) + 1) r(i)
+),
+summ_k AS (SELECT id, row_number() OVER (PARTITION BY id ORDER BY si) AS si, sent FROM summ_s WHERE sent <> ''),
+summ_w AS (
+  SELECT id, si, lower(unnest(regexp_extract_all(sent, '\p{{L}}+'))) AS w FROM summ_k
+),
+summ_f AS (SELECT id, w, count(*) AS f FROM summ_w GROUP BY ALL),
+summ_score AS (
+  SELECT k.id, k.si, k.sent, coalesce(avg(f.f), 0) AS score
+  FROM summ_k k LEFT JOIN summ_w w ON w.id = k.id AND w.si = k.si LEFT JOIN summ_f f ON f.id = w.id AND f.w = w.w
+  GROUP BY ALL
+),
+summ_rank AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, si ASC) AS rk,
+         count(*) OVER (PARTITION BY id) AS n FROM summ_score
+),
+summ_out AS (
+  SELECT s.{id_col} AS id,
+         CASE WHEN s.{text_col} IS NULL THEN NULL ELSE coalesce(t.summary, '') END AS summary,
+         CASE WHEN s.{text_col} IS NULL THEN NULL ELSE coalesce(t.n, 0) END AS n_sentences
+  FROM {src} s LEFT JOIN (
+    SELECT id, string_agg(sent, ' ' ORDER BY si) AS summary, max(n) AS n FROM summ_rank WHERE rk <= {k} GROUP BY id
+  ) t ON t.id = s.{id_col}
+)"""
+
+
+def _sentiment_sql(src: str, id_col: str, text_col: str) -> str:
+    """SQL CTEs ``sent_out(id, hits, sentiment)`` over ``src``."""
+    return rf"""
+sent_lex AS (SELECT DISTINCT lower(word) AS word, kind FROM lexicon),
+sent_w AS (
+  SELECT {id_col} AS id, list_transform(regexp_extract_all({text_col}, '\p{{L}}+'), lambda x: lower(x)) AS ws
+  FROM {src} WHERE {text_col} IS NOT NULL
+),
+sent_t AS (
+  SELECT id, ws[i] AS word, CASE WHEN i > 1 THEN ws[i - 1] END AS prev FROM sent_w, range(1, len(ws) + 1) g(i)
+),
+sent_s AS (
+  SELECT t.id,
+         sum(CASE WHEN n.word IS NOT NULL THEN -1 ELSE 1 END * CASE WHEN p.kind = 'positive' THEN 1 ELSE -1 END) AS total,
+         count(*) AS hits
+  FROM sent_t t JOIN sent_lex p ON p.word = t.word AND p.kind IN ('positive', 'negative')
+  LEFT JOIN sent_lex n ON n.word = t.prev AND n.kind = 'negator'
+  GROUP BY ALL
+),
+sent_out AS (
+  SELECT s.{id_col} AS id,
+         CAST(CASE WHEN s.{text_col} IS NULL THEN NULL ELSE coalesce(x.hits, 0) END AS INT) AS hits,
+         CASE WHEN s.{text_col} IS NULL THEN NULL WHEN x.hits > 0 THEN x.total / x.hits ELSE 0.0 END AS sentiment
+  FROM {src} s LEFT JOIN sent_s x ON x.id = s.{id_col}
+)"""
+
+
+_TRANSLATED = r"""
+loaded AS (SELECT DISTINCT * FROM customer_reviews),
+tr_r AS (SELECT review_id, review, lower(regexp_replace(lang, '^\s+|\s+$', '', 'g')) AS lang_code FROM loaded),
+tr_g AS (SELECT DISTINCT lower(src_lang) AS lang, word, word_en FROM glossary),
+tr_langs AS (SELECT DISTINCT lang FROM tr_g),
+tr_todo AS (SELECT r.* FROM tr_r r JOIN tr_langs l ON l.lang = r.lang_code WHERE r.lang_code <> 'en' AND r.review IS NOT NULL),
+tr_toks AS (
+  SELECT review_id, lang_code, i, tok[i] AS t FROM (
+    SELECT review_id, lang_code, regexp_extract_all(review, '\p{L}+|\P{L}+') AS tok FROM tr_todo), range(1, len(tok) + 1) s(i)
+),
+tr_rebuilt AS (
+  SELECT k.review_id, string_agg(coalesce(g.word_en, k.t), '' ORDER BY k.i) AS review_en
+  FROM tr_toks k LEFT JOIN tr_g g ON g.lang = k.lang_code AND g.word = lower(k.t) GROUP BY ALL
+),
+translated AS (
+  SELECT l.*, CASE WHEN r.review IS NULL OR r.lang_code IS NULL THEN NULL
+                   WHEN t.review_id IS NOT NULL THEN coalesce(b.review_en, r.review)
+                   ELSE r.review END AS review_en
+  FROM loaded l JOIN tr_r r USING (review_id) LEFT JOIN tr_todo t USING (review_id) LEFT JOIN tr_rebuilt b USING (review_id)
+)"""
+
+_ENRICHED = ("WITH" + _TRANSLATED + "," + _sentiment_sql("translated", "review_id", "review_en") + ","
+             + _summary_sql("translated", "review_id", "review_en") + r""",
+enriched AS (
+  SELECT t.review_id, t.cinema_id, t.review_date, t.name, t.email, t.lang, t.review, t.review_en,
+         m.summary AS review_en_summary, t.offer, s.sentiment
+  FROM translated t JOIN sent_out s ON s.id = t.review_id JOIN summ_out m ON m.id = t.review_id
+)""")
+
+TEXT_SUMMARIZE_SQL = ("WITH loaded AS (SELECT DISTINCT review_id, review FROM customer_reviews),"
+                      + _summary_sql("loaded", "review_id", "review") + r"""
+SELECT id AS review_id, summary, CAST(n_sentences AS INT) AS n_sentences, CAST(length(summary) AS INT) AS summary_chars
+FROM summ_out""")
+
+REVIEW_ENRICHMENT_SQL = _ENRICHED + "\nSELECT * FROM enriched"
+
+REVIEW_LABELS_SQL = _ENRICHED + r"""
+SELECT review_id,
+       CASE WHEN sentiment > 0.5 THEN 'happy' WHEN sentiment > 0 THEN 'mixed' ELSE 'unhappy' END AS mood,
+       CASE WHEN lang = 'en' THEN 'en' WHEN lang = 'fr' THEN 'fr' ELSE 'other' END AS lang_band,
+       strftime(review_date, '%Y-%m-%d %H:%M:%S') || ' | ' || substr(review, 1, 40) || ' ... '
+         || CASE WHEN sentiment > 0.5 THEN ' 😊 ' WHEN sentiment > 0 THEN ' 🤨 ' ELSE ' 🤬 ' END
+         || CASE WHEN lang = 'en' THEN ' 🇬🇧 ' WHEN lang = 'fr' THEN ' 🇫🇷 ' ELSE ' 🏴 ' END AS review_title
+FROM enriched"""
+
+REVIEW_SENTIMENT_BY_CINEMA_SQL = _ENRICHED + r"""
+SELECT cinema_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS n_reviews,
+       count(sentiment) AS n_scored, avg(sentiment) AS mean_sentiment,
+       avg(CASE WHEN sentiment IS NOT NULL THEN CASE WHEN sentiment > 0 THEN 1.0 ELSE 0.0 END END) AS share_happy
+FROM enriched GROUP BY ALL"""
+
+TEXT_EXTRACT_ANSWER_SQL = rf"""
+WITH loaded AS (SELECT DISTINCT review_id, review FROM customer_reviews),
+q AS (
+  SELECT question_id, review_id,
+         list_distinct(list_filter(list_transform(regexp_extract_all(question, '\p{{L}}+'), lambda x: lower(x)),
+           lambda w: NOT list_contains(['the', 'a', 'an', 'was', 'were', 'is', 'are', 'did', 'do', 'does', 'what',
+             'how', 'they', 'about', 'say', 'said', 'like', 'of', 'to', 'in', 'on', 'at'], w))) AS qw
+  FROM review_questions
+),
+s AS (
+  SELECT review_id, row_number() OVER (PARTITION BY review_id ORDER BY i) AS si, sent FROM (
+    SELECT review_id, i, regexp_replace(p[i], '^\s+|\s+$', '', 'g') AS sent
+    FROM (SELECT review_id, regexp_extract_all(review, '{_SENTENCE_RE}') AS p FROM loaded WHERE review IS NOT NULL),
+         range(1, len(p) + 1) r(i)) WHERE sent <> ''
+),
+scored AS (
+  SELECT q.question_id, s.si, s.sent, len(q.qw) AS nq,
+         len(list_intersect(q.qw, list_transform(regexp_extract_all(s.sent, '\p{{L}}+'), lambda x: lower(x)))) AS c
+  FROM q JOIN s USING (review_id)
+),
+best AS (
+  SELECT question_id, sent, c, nq FROM scored
+  QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY c DESC, si ASC) = 1
+)
+SELECT q.question_id, q.review_id,
+       CASE WHEN b.c > 0 AND b.nq > 0 THEN b.sent END AS answer,
+       CASE WHEN b.c > 0 AND b.nq > 0 THEN b.c / b.nq END AS score
+FROM q LEFT JOIN best b USING (question_id)"""
+
+_EXTRA = {
+    "text_summarize": TEXT_SUMMARIZE_SQL,
+    "review_enrichment": REVIEW_ENRICHMENT_SQL,
+    "review_stream_enrichment": REVIEW_ENRICHMENT_SQL,
+    "review_labels": REVIEW_LABELS_SQL,
+    "review_sentiment_by_cinema": REVIEW_SENTIMENT_BY_CINEMA_SQL,
+    "text_extract_answer": TEXT_EXTRACT_ANSWER_SQL,
+}
