@@ -49,3 +49,28 @@ def test_replayed_batch_is_skipped(spark, scratch):
     sales_stream.apply_batch(spark, batch, 0, cinemas, state)
     rows = sales_stream.daily_totals(spark, state).collect()
     assert [(r.qty, r.settlements) for r in rows] == [(2, 1)]
+
+
+def test_review_stream_enriches_each_review_once(spark, scratch):
+    from marquee.operators import reviews as R
+    from marquee.streaming import review_stream
+    lexicon = spark.createDataFrame([("good", "positive"), ("not", "negator")], "word string, kind string")
+    glossary = spark.createDataFrame([("fr", "bon", "good")], "src_lang string, word string, word_en string")
+    t = dt.datetime(2024, 1, 1, 10)
+    # made-up reviews for the test
+    parts = [
+        [(1, 1, t, "A", None, "en", "Good. Not good.", None), (2, 1, t, "B", None, "fr", "Très bon.", None)],
+        [(2, 1, t, "B", None, "fr", "Très bon.", None), (3, 2, t, None, None, None, "No language", None)],
+    ]
+    src, state = f"{scratch}/reviews", f"{scratch}/state"
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, SCHEMAS["customer_reviews"]).coalesce(1).write.parquet(f"{src}/batch={i}")
+        review_stream.run(spark, src, glossary, lexicon, state, max_files_per_trigger=1)
+    review_stream.run(spark, src, glossary, lexicon, state)
+    got = {r.review_id: r for r in review_stream.review_table(spark, state).collect()}
+    assert sorted(got) == [1, 2, 3]
+    batch = R.enrich(R.to_review_table(spark.createDataFrame(parts[0] + parts[1], SCHEMAS["customer_reviews"])),
+                     glossary, lexicon, checkpoint=False)
+    assert sorted(tuple(r) for r in batch.collect()) == sorted(tuple(r) for r in got.values())
+    assert got[2].review_en == "Très good." and got[2].sentiment == 1.0
+    assert got[3].review_en is None and got[3].sentiment is None
