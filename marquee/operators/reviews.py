@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import lang_code
 from marquee.operators.text import sentiment, summarize, translate
+from marquee.session import checkpointed
 
 # Declared layout of the stored review table; the derived columns start empty.
 REVIEW_TABLE = (
@@ -58,7 +59,7 @@ def enrich(table: DataFrame, glossary: DataFrame, lexicon: DataFrame,
     pending = table.filter(todo).drop(*DERIVED)
     english = translate(pending, "review_id", "review", "lang", glossary).select("review_id", "review_en")
     if checkpoint:
-        english = english.checkpoint()
+        english = checkpointed(english)
     scores = sentiment(english, "review_id", "review_en", lexicon).select("review_id", "sentiment")
     summaries = summarize(english, "review_id", "review_en", 2).select(
         "review_id", F.col("summary").alias("review_en_summary"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.stats import central_z
 from marquee.operators.common import null_safe_join
+from marquee.session import checkpointed
 
 
 class FitError(RuntimeError):
@@ -94,16 +95,16 @@ def fit_seasonal_mean(df: DataFrame, series_cols: list[str], ts_col: str = "ml_d
     # second read, and store the small fitted tables so every later use of
     # the model reads them instead of refitting.
     df = df.persist()
-    status = fit_status(df, series_cols, ts_col, target).checkpoint()
+    status = checkpointed(fit_status(df, series_cols, ts_col, target))
     if on_error == "abort":
         check_abort(status, series_cols)
     ok = status.filter(F.col("status") == "ok").select(*series_cols)
     obs = null_safe_join(df.filter(F.col(target).isNotNull()), ok, series_cols, "left_semi")
     fine = [season_col, *extra_cols]
-    cell = (obs.groupBy(*series_cols, *fine)
+    cell = checkpointed(obs.groupBy(*series_cols, *fine)
             .agg(F.count(F.lit(1)).alias("__n"),
                  F.sum(target).alias("__s"),
-                 F.var_pop(F.col(target).cast("double")).alias("__vp"))).checkpoint()
+                 F.var_pop(F.col(target).cast("double")).alias("__vp")))
     df.unpersist()
     series = (cell.groupBy(*series_cols)
               .agg(F.sum("__n").alias("n_obs"), F.sum("__s").alias("__total"),

@@ -39,41 +39,45 @@ _WS = " \t\n\x0b\f\r"
 # ---------------------------------------------------------------- sentiment
 
 def sentiment(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) -> DataFrame:
-    """Lexicon sentiment in [-1, 1] per row: (positive - negative) / hits.
+    """Lexicon sentiment in [-1, 1], one row per distinct id: (positive - negative) / hits.
 
     Each lexicon word in the text counts +1 (positive) or -1 (negative),
     flipped when the word just before it is a negator; no hits scores 0 and
-    null text scores null. Words are exploded with their predecessor, joined
-    to the lexicon (broadcast when a count proves it small), and summed back
-    per row: the aggregation is partial, so only one small row per text and
-    task crosses the shuffle.
+    null text scores null. Rows with the same id must be copies.
+
+    Words are exploded with their predecessor, left-joined to the lexicon
+    (broadcast when a count proves it small) and summed per input row. All
+    words of a row come from one task, so the sum is complete before the
+    shuffle, which carries one small row per input row, never the text;
+    copies of a text are then reduced to one row per id.
     """
     lex = lexicon.select(F.lower("word").alias("word"), "kind").distinct()
     polar = broadcast_if_small(
         lex.filter(F.col("kind").isin("positive", "negative"))
-        .select("word", F.when(F.col("kind") == "positive", 1).otherwise(-1).alias("__pol")))
+        .groupBy("word").agg(F.max(F.when(F.col("kind") == "positive", 1).otherwise(-1)).alias("__pol")))
     negators = broadcast_if_small(
         lex.filter(F.col("kind") == "negator").select(F.col("word").alias("__prev"),
                                                      F.lit(True).alias("__negated")).distinct())
-    base = df.select(F.col(id_col).alias("__id"), words(F.col(text_col)).alias("__w"))
+    base = df.select(F.col(id_col).alias("__id"), F.monotonically_increasing_id().alias("__row"),
+                     F.col(text_col).isNull().alias("__null"), words(F.col(text_col)).alias("__w"))
     pairs = base.select(
-        "__id",
-        F.explode(F.transform("__w", lambda w, i: F.struct(
+        "__id", "__row", "__null",
+        F.explode_outer(F.transform("__w", lambda w, i: F.struct(
             w.alias("word"), F.when(i > 0, F.element_at(F.col("__w"), i)).alias("__prev")))).alias("__t"))
-    scored = (pairs.select("__id", "__t.word", "__t.__prev")
-              .join(polar, "word")
+    scored = (pairs.select("__id", "__row", "__null", "__t.word", "__t.__prev")
+              .join(polar, "word", "left")
               .join(negators, "__prev", "left")
-              .select("__id", F.when(F.col("__negated").isNotNull(), -F.col("__pol"))
-                      .otherwise(F.col("__pol")).alias("__s")))
-    sums = scored.groupBy("__id").agg(F.sum("__s").alias("__sum"), F.count(F.lit(1)).alias("__hits"))
-    rows = df.select(F.col(id_col).alias("__id"), F.col(text_col).isNull().alias("__null"))
-    out = rows.join(sums, "__id", "left")
-    hits = F.when(F.col("__null"), F.lit(None)).otherwise(F.coalesce("__hits", F.lit(0)))
+              .select("__id", "__row", "__null",
+                      F.when(F.col("__negated").isNotNull(), -F.col("__pol")).otherwise(F.col("__pol")).alias("__s")))
+    per_row = (scored.groupBy("__id", "__row")
+               .agg(F.max("__null").alias("__null"), F.sum("__s").alias("__sum"), F.count("__s").alias("__hits")))
+    hits = F.when(F.col("__null"), F.lit(None)).otherwise(F.col("__hits"))
     score = (F.when(F.col("__null"), F.lit(None))
              .when(F.col("__hits") > 0, F.col("__sum") / F.col("__hits"))
              .otherwise(F.lit(0.0)))
-    return out.select(F.col("__id").alias(id_col), hits.cast("int").alias("hits"),
-                      score.cast("double").alias("sentiment"))
+    out = per_row.select(F.col("__id").alias(id_col), hits.cast("int").alias("hits"),
+                         score.cast("double").alias("sentiment"))
+    return out.dropDuplicates([id_col])
 
 
 # -------------------------------------------------------------- translation

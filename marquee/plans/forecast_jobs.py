@@ -13,7 +13,7 @@ from marquee.operators.seasonal import (
     error_metrics, fit_seasonal_mean, fit_table, predict_seasonal_mean, with_single_series)
 from marquee.operators.series import training_window
 from marquee.plans.sales_jobs import SERIES, sales_enriched, scoring_set, senior_series, training_set
-from marquee.session import new_run_dir
+from marquee.session import checkpointed, new_run_dir
 
 
 def seasonal_mean_fit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -61,7 +61,7 @@ def horizon_rows(series: DataFrame, steps: int, ts_col: str = "ml_date_point") -
 def forecast_horizon(spark: SparkSession, data_dir: str, steps: int = 60,
                      coverage: float = 0.25) -> DataFrame:
     """Forecast the Senior series ``steps`` days past its last observation (seasonal mean)."""
-    series = senior_series(spark, data_dir).checkpoint().withColumn(
+    series = checkpointed(senior_series(spark, data_dir)).withColumn(
         "day_of_week", iso_weekday(F.to_date("ml_date_point")))
     keyed, keys = with_single_series(series, [])
     model = fit_seasonal_mean(keyed, keys, on_error="abort")

@@ -17,7 +17,7 @@ from marquee.operators.seasonal import fit_seasonal_mean, predict_seasonal_mean,
 from marquee.plans.forecast_jobs import (
     ACTUALS_FROM, backtest_folds, explode_folds, fold_metrics, horizon_rows, overlay)
 from marquee.plans.sales_jobs import SERIES, sales_enriched, scoring_set, senior_series, training_set
-from marquee.session import new_run_dir
+from marquee.session import checkpointed, new_run_dir
 from marquee.sources.snapshots import read_snapshot, write_snapshot
 
 NUMERIC_FEATURES = ["year", "month", "day_of_month", "day_of_week", "week_of_year", "day_of_year",
@@ -85,7 +85,7 @@ def _single_series_job(series: DataFrame, compute, min_rows: int, label: str,
     The series is one group, bounded by the days it spans; its size is
     checked on the driver before the group is formed.
     """
-    series = series.checkpoint()
+    series = checkpointed(series)
     n = series.count()
     if n < min_rows:
         raise ValueError(f"{label} needs at least {min_rows} days, the series has {n}")
@@ -161,7 +161,7 @@ def senior_forecast_job(spark: SparkSession, data_dir: str, steps: int = 60, cov
                         actuals_from=dt.date(2024, 1, 1), store_dir: str | None = None) -> DataFrame:
     """Senior series end to end: boosted-tree fit with rolling-origin evaluation,
     stored model and metrics, a ``steps``-day forecast and the overlay with actuals."""
-    series = senior_series(spark, data_dir).checkpoint()
+    series = checkpointed(senior_series(spark, data_dir))
     feats = _with_calendar(series)
     keyed, keys = with_single_series(feats, [])
     store = ModelStore(spark, store_dir or new_run_dir(spark, "models"))

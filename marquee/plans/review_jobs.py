@@ -61,7 +61,7 @@ def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment of each review as stored, negators flipping the next word."""
-    return TX.sentiment(_distinct(spark, data_dir), "review_id", "review",
+    return TX.sentiment(_reviews(spark, data_dir), "review_id", "review",
                         read_table(spark, data_dir, "lexicon"))
 
 

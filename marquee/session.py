@@ -42,3 +42,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder, unique to this call, under the shared storage root."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{storage_root(spark)}/marquee/{label}-{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared storage root, cutting the lineage.
+
+    Used for small results that several later steps read (fitted model
+    tables, translations read by both the scorer and the summariser), so
+    they are computed once and a lost executor does not recompute the
+    whole upstream plan.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint()
