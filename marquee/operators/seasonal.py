@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.stats import central_z
 from marquee.operators.common import null_safe_join
@@ -101,22 +102,45 @@ def fit_seasonal_mean(df: DataFrame, series_cols: list[str], ts_col: str = "ml_d
     ok = status.filter(F.col("status") == "ok").select(*series_cols)
     obs = null_safe_join(df.filter(F.col(target).isNotNull()), ok, series_cols, "left_semi")
     fine = [season_col, *extra_cols]
-    cell = checkpointed(obs.groupBy(*series_cols, *fine)
-            .agg(F.count(F.lit(1)).alias("__n"),
-                 F.sum(target).alias("__s"),
-                 F.var_pop(F.col(target).cast("double")).alias("__vp")))
+    integral = isinstance(df.schema[target].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    if integral:
+        # exact integer sums: a cell's residual sum of squares is
+        # (n * sum(y^2) - sum(y)^2) / n from exact numerators
+        y = F.col(target).cast("decimal(38,0)")
+        cell = checkpointed(obs.groupBy(*series_cols, *fine)
+                            .agg(F.count(F.lit(1)).alias("__n"), F.sum(y).alias("__s"),
+                                 F.sum(y * y).alias("__ss"))
+                            .select(*series_cols, *fine, "__n", F.col("__s").cast("double").alias("__s"),
+                                    ((F.col("__n") * F.col("__ss") - F.col("__s") * F.col("__s"))
+                                     .cast("double") / F.col("__n")).alias("__rss")))
+    else:
+        cell = checkpointed(obs.groupBy(*series_cols, *fine)
+                            .agg(F.count(F.lit(1)).alias("__n"), F.sum(target).cast("double").alias("__s"),
+                                 F.var_pop(F.col(target).cast("double")).alias("__vp"))
+                            .select(*series_cols, *fine, "__n", "__s",
+                                    (F.col("__vp") * F.col("__n")).alias("__rss")))
     df.unpersist()
-    series = (cell.groupBy(*series_cols)
-              .agg(F.sum("__n").alias("n_obs"), F.sum("__s").alias("__total"),
-                   F.sum(F.col("__vp") * F.col("__n")).alias("__rss"))
+    # Per-series sums run over the series' cells in a fixed order (a series
+    # has at most seven cells per feature level), so they do not depend on
+    # how the cells were partitioned.
+    parts = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in fine], "__n", "__s", "__rss")))
+    series = (cell.groupBy(*series_cols).agg(parts.alias("__c"))
+              .select(*series_cols,
+                      F.aggregate("__c", F.lit(0).cast("bigint"), lambda acc, x: acc + x["__n"]).alias("n_obs"),
+                      F.aggregate("__c", F.lit(0.0), lambda acc, x: acc + x["__s"]).alias("__total"),
+                      F.aggregate("__c", F.lit(0.0), lambda acc, x: acc + x["__rss"]).alias("__rss"))
               .select(*series_cols,
                       (F.col("__total") / F.col("n_obs")).alias("series_mean"),
                       F.sqrt(F.col("__rss") / (F.col("n_obs") - 1)).alias("sigma"),
                       "n_obs"))
     cells = cell.select(*series_cols, *fine, (F.col("__s") / F.col("__n")).alias("cell_mean"))
     if extra_cols:
-        weekday = (cell.groupBy(*series_cols, season_col)
-                   .agg((F.sum("__s") / F.sum("__n")).alias("mean_qty")))
+        wparts = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in extra_cols], "__n", "__s")))
+        weekday = (cell.groupBy(*series_cols, season_col).agg(wparts.alias("__c"))
+                   .select(*series_cols, season_col,
+                           (F.aggregate("__c", F.lit(0.0), lambda acc, x: acc + x["__s"])
+                            / F.aggregate("__c", F.lit(0).cast("bigint"), lambda acc, x: acc + x["__n"]))
+                           .alias("mean_qty")))
     else:
         weekday = cells.withColumnRenamed("cell_mean", "mean_qty")
     return SeasonalMeanModel(series_cols, season_col, extra_cols, cells, weekday, series, status,
@@ -154,17 +178,30 @@ def predict_seasonal_mean(model: SeasonalMeanModel, rows: DataFrame, coverage: f
                     (forecast - half).alias("lower_bound"), (forecast + half).alias("upper_bound"))
 
 
-def error_metrics(scored: DataFrame, keys: list[str], actual: str = "actual") -> list:
-    """Aggregate expressions for MAPE, MAE, RMSE, bias and coverage over non-null actuals."""
-    a = F.col(actual)
-    err = F.col("forecast") - a
-    has = a.isNotNull()
-    return {
-        "n": F.count(a),
-        "mape": F.avg(F.when(has & (a != 0), F.abs(err) / F.abs(a))),
-        "mae": F.avg(F.when(has, F.abs(err))),
-        "rmse": F.sqrt(F.avg(F.when(has, err * err))),
-        "bias": F.avg(F.when(has, err)),
-        "coverage": F.avg(F.when(has, F.when((F.col("lower_bound") <= a)
-                                             & (a <= F.col("upper_bound")), 1.0).otherwise(0.0))),
-    }
+def scored_metrics(scored: DataFrame, keys: list[str], order_col: str = "ts",
+                   actual: str = "actual") -> DataFrame:
+    """MAPE, MAE, RMSE, bias and coverage per group over the rows with an actual.
+
+    A group is one series' window (a fold's test days or a scoring window),
+    so its rows are few; they are gathered, put in time order and summed in
+    that order, which makes the metrics independent of partitioning.
+    """
+    rows = F.array_sort(F.collect_list(F.struct(
+        F.col(order_col).alias("o"), F.col(actual).cast("double").alias("a"), F.col("forecast").alias("f"),
+        F.col("lower_bound").alias("lo"), F.col("upper_bound").alias("hi"))))
+    g = scored.groupBy(*keys).agg(rows.alias("__r"))
+    has = F.filter("__r", lambda x: x["a"].isNotNull())
+    nonzero = F.filter("__r", lambda x: x["a"].isNotNull() & (x["a"] != 0))
+
+    def mean(arr, fn):
+        size = F.size(arr)
+        return F.when(size > 0, F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + fn(x)) / size)
+
+    inside = lambda x: F.when((x["lo"] <= x["a"]) & (x["a"] <= x["hi"]), 1.0).otherwise(0.0)
+    return g.select(
+        *keys, F.size(has).cast("bigint").alias("n"),
+        mean(nonzero, lambda x: F.abs(x["f"] - x["a"]) / F.abs(x["a"])).alias("mape"),
+        mean(has, lambda x: F.abs(x["f"] - x["a"])).alias("mae"),
+        F.sqrt(mean(has, lambda x: (x["f"] - x["a"]) * (x["f"] - x["a"]))).alias("rmse"),
+        mean(has, lambda x: x["f"] - x["a"]).alias("bias"),
+        mean(has, inside).alias("coverage"))

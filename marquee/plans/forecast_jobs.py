@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import DEFAULT_AS_OF, as_date, iso_weekday
 from marquee.operators.model_store import ModelStore
 from marquee.operators.seasonal import (
-    error_metrics, fit_seasonal_mean, fit_table, predict_seasonal_mean, with_single_series)
+    fit_seasonal_mean, scored_metrics, fit_table, predict_seasonal_mean, with_single_series)
 from marquee.operators.series import training_window
 from marquee.plans.sales_jobs import SERIES, sales_enriched, scoring_set, senior_series, training_set
 from marquee.session import checkpointed, new_run_dir
@@ -126,10 +126,8 @@ def explode_folds(rows: DataFrame, folds, ts_col: str = "ml_date_point") -> Data
 
 
 def fold_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
-    m = error_metrics(scored, keys)
-    return (scored.groupBy(*keys, "fold", "test_start")
-            .agg(m["n"].alias("n_test"), m["mape"].alias("mape"), m["mae"].alias("mae"),
-                 m["rmse"].alias("rmse"), m["coverage"].alias("coverage")))
+    m = scored_metrics(scored, [*keys, "fold", "test_start"])
+    return m.select(*keys, "fold", "test_start", F.col("n").alias("n_test"), "mape", "mae", "rmse", "coverage")
 
 
 def forecast_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -153,10 +151,8 @@ def forecast_accuracy_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     actual = scoring_set(spark, data_dir, as_of).select(*SERIES, F.col("ml_date_point").alias("ts"),
                                                         F.col("qty").alias("actual"))
     scored = preds.join(actual, [*SERIES, "ts"], "left")
-    m = error_metrics(scored, SERIES)
-    return (scored.groupBy(*SERIES)
-            .agg(m["n"].alias("n_actual"), m["mape"].alias("mape"), m["mae"].alias("mae"),
-                 m["bias"].alias("bias"), m["coverage"].alias("coverage")))
+    m = scored_metrics(scored, SERIES)
+    return m.select(*SERIES, F.col("n").alias("n_actual"), "mape", "mae", "bias", "coverage")
 
 
 def model_store(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

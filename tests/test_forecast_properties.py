@@ -83,7 +83,10 @@ def test_bad_series_is_skipped_or_aborts(spark, series_df):
         fit_seasonal_mean(df, ["key"], on_error="abort")
     alone = fit_seasonal_mean(series_df, ["key"], on_error="skip").series.orderBy("key").collect()
     mixed = fit_seasonal_mean(df, ["key"], on_error="skip").series.filter(F.col("key").isNotNull()).orderBy("key").collect()
-    assert alone == mixed
+    # double-valued targets: equal up to the order of floating-point additions
+    assert [(r.key, r.n_obs) for r in alone] == [(r.key, r.n_obs) for r in mixed]
+    for a, b in zip(alone, mixed):
+        assert abs(a.series_mean - b.series_mean) < 1e-12 and abs(a.sigma - b.sigma) < 1e-12
 
 
 def test_reloaded_model_predicts_the_same(spark, series_df, scratch):
@@ -137,3 +140,14 @@ def test_importance_shares_sum_to_one(spark, series_df):
         assert abs(sum(shares) - 1.0) < 1e-9
         top = [r for r in table if r.key == key and r.rank == 1][0]
         assert top.feature in ("day_of_week", "day_name", "day_of_year")
+
+
+def test_integer_targets_fit_identically_under_any_partitioning(spark):
+    rows = [(k, __import__("datetime").datetime(2024, 1, 1) + __import__("datetime").timedelta(days=d), (d * 37 + i) % 50)
+            for i, k in enumerate(["x", "y", "z"]) for d in range(200)]
+    df = spark.createDataFrame(rows, "key string, ml_date_point timestamp_ntz, qty bigint")
+    df = df.select("*", *calendar_columns(F.to_date("ml_date_point")))
+    a = fit_seasonal_mean(df.repartition(1), ["key"], extra_cols=["is_school_holiday_week"])
+    b = fit_seasonal_mean(df.repartition(13, "ml_date_point"), ["key"], extra_cols=["is_school_holiday_week"])
+    assert sorted(a.series.collect()) == sorted(b.series.collect())
+    assert sorted(a.weekday.collect()) == sorted(b.weekday.collect())
