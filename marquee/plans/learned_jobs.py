@@ -200,3 +200,19 @@ def ticket_type_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
               .select(*SERIES, "date_value", F.col("qty").alias("actual")))
     recent = stored.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(days=forecast_days_back)).cast("timestamp_ntz"))
     return overlay(actual, recent, SERIES)
+
+
+def forecast_best_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                           coverage: float = 0.95, n_folds: int = 3) -> DataFrame:
+    """Rolling-origin backtest of the ensemble, fold for fold comparable with the
+    boosted-tree and seasonal-mean backtests."""
+    rows = explode_folds(training_set(spark, data_dir, as_of), backtest_folds(as_of, n_folds))
+    keys = [*SERIES, "fold"]
+    model = L.fit_learned(rows.filter(F.col("role") == "train"), keys, "best",
+                          numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, on_error="skip")
+    test = rows.filter(F.col("role") == "test")
+    pred = L.predict_learned(model, test, coverage)
+    scored = pred.join(test.select(*keys, F.col("ml_date_point").alias("ts"), "test_start",
+                                   F.col("qty").alias("actual")), [*keys, "ts"])
+    return fold_metrics(scored, SERIES).select(*SERIES, "fold", "test_start", "n_test", "mape",
+                                               "mae", "rmse", "coverage")

@@ -618,7 +618,15 @@ SELECT q.question_id, q.review_id,
        CASE WHEN b.c > 0 AND b.nq > 0 THEN b.c / b.nq END AS score
 FROM q LEFT JOIN best b USING (question_id)"""
 
+SALES_PRICE_PER_TICKET_SQL = ("WITH" + _CHECKED + r"""
+SELECT cinema_id, ticket_type, CAST(date_trunc('month', ticket_date) AS DATE) AS month,
+       CAST(sum(qty) AS BIGINT) AS tickets, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       count(*) FILTER (WHERE qty < 0) AS refunds,
+       CASE WHEN sum(qty) > 0 THEN CAST(sum(total_amount) AS DOUBLE) / sum(qty) END AS price_per_ticket
+FROM clean GROUP BY ALL""")
+
 _EXTRA = {
+    "sales_price_per_ticket": SALES_PRICE_PER_TICKET_SQL,
     "text_summarize": TEXT_SUMMARIZE_SQL,
     "review_enrichment": REVIEW_ENRICHMENT_SQL,
     "review_stream_enrichment": REVIEW_ENRICHMENT_SQL,

@@ -250,3 +250,18 @@ def forecast_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of daily quantity per series."""
     return approx_quantiles(daily_sales(spark, data_dir), SERIES)
+
+
+def sales_price_per_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per ticket by cinema, ticket type and month, with refund counts.
+
+    A price that moves from month to month, or a month dominated by refunds,
+    shows up here before it distorts forecasts of ticket counts.
+    """
+    clean = clean_sales(spark, data_dir)
+    q = F.col("qty").cast("bigint")
+    return (clean.groupBy("cinema_id", "ticket_type", F.trunc("ticket_date", "month").alias("month"))
+            .agg(F.sum(q).alias("tickets"), F.sum("total_amount").alias("revenue"),
+                 F.count(F.when(F.col("qty") < 0, 1)).alias("refunds"))
+            .withColumn("price_per_ticket",
+                        F.when(F.col("tickets") > 0, F.col("revenue").cast("double") / F.col("tickets"))))

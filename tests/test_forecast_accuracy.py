@@ -29,3 +29,9 @@ def test_fast_backtest_metrics_follow_their_definitions(spark, sf001):
             assert r.mae <= r.rmse + 1e-12
             assert 0.0 <= r.coverage <= 1.0
         assert r.mape is None or r.mape >= 0
+
+
+def test_ensemble_backtest_has_every_fold(spark, sf0001):
+    rows = learned_jobs.forecast_best_evaluate(spark, sf0001).collect()
+    assert {r.fold for r in rows} == {1, 2, 3}
+    assert all(r.mae is None or r.mae <= r.rmse + 1e-12 for r in rows)
