@@ -12,7 +12,8 @@ from marquee.operators.model_store import ModelStore
 from marquee.operators.seasonal import (
     fit_seasonal_mean, scored_metrics, fit_table, predict_seasonal_mean, with_single_series)
 from marquee.operators.series import training_window
-from marquee.plans.sales_jobs import SERIES, sales_enriched, scoring_set, senior_series, training_set
+from marquee.plans.sales_jobs import (
+    SERIES, model_windows, sales_enriched, scoring_set, senior_series, training_set)
 from marquee.session import checkpointed, new_run_dir
 
 
@@ -37,16 +38,17 @@ def forecast_fit_status(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def seasonal_mean_forecast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                            coverage: float = 0.95) -> DataFrame:
     """Score the scoring window with the seasonal-mean baseline and central intervals."""
-    model = fit_seasonal_mean(training_set(spark, data_dir, as_of), SERIES, on_error="skip")
-    return predict_seasonal_mean(model, scoring_set(spark, data_dir, as_of), coverage)
+    _, train, score = model_windows(spark, data_dir, as_of)
+    model = fit_seasonal_mean(train, SERIES, on_error="skip")
+    return predict_seasonal_mean(model, score, coverage)
 
 
 def forecast_exogenous(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                        coverage: float = 0.95) -> DataFrame:
     """Seasonal means refined by the school-holiday flag, falling back to weekday and series means."""
-    model = fit_seasonal_mean(training_set(spark, data_dir, as_of), SERIES,
-                              extra_cols=["is_school_holiday_week"], on_error="skip")
-    return predict_seasonal_mean(model, scoring_set(spark, data_dir, as_of), coverage)
+    _, train, score = model_windows(spark, data_dir, as_of)
+    model = fit_seasonal_mean(train, SERIES, extra_cols=["is_school_holiday_week"], on_error="skip")
+    return predict_seasonal_mean(model, score, coverage)
 
 
 def horizon_rows(series: DataFrame, steps: int, ts_col: str = "ml_date_point") -> DataFrame:
@@ -95,9 +97,13 @@ def forecast_overlay(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Recent actuals (from ``actuals_from`` to ``as_of``) stacked with seasonal-mean
     forecasts from ``as_of`` minus ``forecast_days_back`` days, for charting."""
     as_of = as_date(as_of)
-    actual = (sales_enriched(spark, data_dir, first_day=actuals_from, last_day=as_of)
-              .select(*SERIES, "date_value", F.col("qty").alias("actual")))
-    preds = seasonal_mean_forecast(spark, data_dir, as_of, coverage)
+    both, train, score = model_windows(spark, data_dir, as_of)
+    lo, hi = as_date(actuals_from), as_of
+    window = both.filter(F.col("date_value").between(F.lit(lo), F.lit(hi)))
+    if lo < both.agg(F.min("date_value")).collect()[0][0]:
+        window = sales_enriched(spark, data_dir, first_day=lo, last_day=hi)
+    actual = window.select(*SERIES, "date_value", F.col("qty").alias("actual"))
+    preds = predict_seasonal_mean(fit_seasonal_mean(train, SERIES, on_error="skip"), score, coverage)
     recent = preds.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(days=forecast_days_back)).cast("timestamp_ntz"))
     return overlay(actual, recent, SERIES)
 
@@ -147,9 +153,9 @@ def forecast_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def forecast_accuracy_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                              coverage: float = 0.95) -> DataFrame:
     """Compare stored-style predictions with the actuals that arrived since, per series."""
-    preds = seasonal_mean_forecast(spark, data_dir, as_of, coverage)
-    actual = scoring_set(spark, data_dir, as_of).select(*SERIES, F.col("ml_date_point").alias("ts"),
-                                                        F.col("qty").alias("actual"))
+    _, train, score = model_windows(spark, data_dir, as_of)
+    preds = predict_seasonal_mean(fit_seasonal_mean(train, SERIES, on_error="skip"), score, coverage)
+    actual = score.select(*SERIES, F.col("ml_date_point").alias("ts"), F.col("qty").alias("actual"))
     scored = preds.join(actual, [*SERIES, "ts"], "left")
     m = scored_metrics(scored, SERIES)
     return m.select(*SERIES, F.col("n").alias("n_actual"), "mape", "mae", "bias", "coverage")

@@ -16,7 +16,8 @@ from marquee.operators.model_store import ModelStore
 from marquee.operators.seasonal import fit_seasonal_mean, predict_seasonal_mean, with_single_series
 from marquee.plans.forecast_jobs import (
     ACTUALS_FROM, backtest_folds, explode_folds, fold_metrics, horizon_rows, overlay)
-from marquee.plans.sales_jobs import SERIES, sales_enriched, scoring_set, senior_series, training_set
+from marquee.plans.sales_jobs import (
+    SERIES, model_windows, sales_enriched, scoring_set, senior_series, training_set)
 from marquee.session import checkpointed, new_run_dir
 from marquee.sources.snapshots import read_snapshot, write_snapshot
 
@@ -32,15 +33,16 @@ def _fast(train: DataFrame, keys: list[str], on_error: str = "skip", **kw) -> L.
 
 def forecast_fast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.95) -> DataFrame:
     """Boosted-tree forecasts with intervals for the scoring window, every series in parallel."""
-    model = _fast(training_set(spark, data_dir, as_of), SERIES)
-    return L.predict_learned(model, scoring_set(spark, data_dir, as_of), coverage)
+    _, train, score = model_windows(spark, data_dir, as_of)
+    return L.predict_learned(_fast(train, SERIES), score, coverage)
 
 
 def forecast_best(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.95) -> DataFrame:
     """Ensemble forecasts (ridge-Fourier, AR on differences, Holt-Winters, boosted trees) per series."""
-    model = L.fit_learned(training_set(spark, data_dir, as_of), SERIES, "best",
+    _, train, score = model_windows(spark, data_dir, as_of)
+    model = L.fit_learned(train, SERIES, "best",
                           numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, on_error="skip")
-    return L.predict_learned(model, scoring_set(spark, data_dir, as_of), coverage)
+    return L.predict_learned(model, score, coverage)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -192,11 +194,12 @@ def ticket_type_forecast_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     skip mode, store the predictions and the skipped series, return the overlay."""
     as_of = as_date(as_of)
     store_dir = store_dir or new_run_dir(spark, "predictions")
-    model = _fast(training_set(spark, data_dir, as_of), SERIES, on_error="skip")
-    preds = L.predict_learned(model, scoring_set(spark, data_dir, as_of), coverage)
+    both, train, score = model_windows(spark, data_dir, as_of)
+    model = _fast(train, SERIES, on_error="skip")
+    preds = L.predict_learned(model, score, coverage)
     write_snapshot(spark, store_dir, {"predictions": preds, "status": model.status})
     stored = read_snapshot(spark, store_dir, "predictions")
-    actual = (sales_enriched(spark, data_dir, first_day=ACTUALS_FROM, last_day=as_of)
+    actual = (both.filter(F.col("date_value").between(F.lit(ACTUALS_FROM), F.lit(as_of)))
               .select(*SERIES, "date_value", F.col("qty").alias("actual")))
     recent = stored.filter(F.col("ts") >= F.lit(as_of - dt.timedelta(days=forecast_days_back)).cast("timestamp_ntz"))
     return overlay(actual, recent, SERIES)

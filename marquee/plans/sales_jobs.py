@@ -14,7 +14,7 @@ from marquee.operators.common import null_safe_join
 from marquee.operators.series import (
     approx_quantiles, daily_series, infer_step, scoring_window, series_gaps,
     to_model_rows, training_window)
-from marquee.session import new_run_dir
+from marquee.session import checkpointed, new_run_dir
 from marquee.sources.snapshots import read_snapshot, write_snapshot
 from marquee.sources.tables import read_table
 
@@ -114,6 +114,22 @@ def scoring_set(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Data
     return to_model_rows(sales_enriched(spark, data_dir, first_day=lo, last_day=hi))
 
 
+def model_windows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF):
+    """The training and scoring windows cut from one enriched frame.
+
+    The frame spans both windows and is checkpointed once, so a job that
+    fits on one and scores the other cleans the raw settlements a single
+    time, and its later steps restart from the stored windows, not from raw.
+    Returns (enriched frame over both windows, training rows, scoring rows).
+    """
+    t_lo, t_hi = training_window(as_of)
+    s_lo, s_hi = scoring_window(as_of)
+    both = checkpointed(sales_enriched(spark, data_dir, first_day=min(t_lo, s_lo), last_day=max(t_hi, s_hi)))
+    train = to_model_rows(both.filter(F.col("date_value").between(F.lit(t_lo), F.lit(t_hi))))
+    score = to_model_rows(both.filter(F.col("date_value").between(F.lit(s_lo), F.lit(s_hi))))
+    return both, train, score
+
+
 def latest_training_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
     """The ``k`` most recent training rows (ties by cinema, then ticket type): a top-k preview."""
     return (training_set(spark, data_dir, as_of)
