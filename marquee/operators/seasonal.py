@@ -197,7 +197,9 @@ def scored_metrics(scored: DataFrame, keys: list[str], order_col: str = "ts",
         size = F.size(arr)
         return F.when(size > 0, F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + fn(x)) / size)
 
-    inside = lambda x: F.when((x["lo"] <= x["a"]) & (x["a"] <= x["hi"]), 1.0).otherwise(0.0)
+    def inside(x):
+        return F.when((x["lo"] <= x["a"]) & (x["a"] <= x["hi"]), 1.0).otherwise(0.0)
+
     return g.select(
         *keys, F.size(has).cast("bigint").alias("n"),
         mean(nonzero, lambda x: F.abs(x["f"] - x["a"]) / F.abs(x["a"])).alias("mape"),

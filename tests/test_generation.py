@@ -83,6 +83,7 @@ def test_fanout_is_reviews_times_models(spark):
 
 
 def test_conversations_order_and_reply_flag(spark, scratch):
+    # made-up help-desk turns for the test
     rows = [(1, 0, "system", "Be kind.", dt.datetime(2024, 1, 1, 9)),
             (1, 1, "User", "Hi", dt.datetime(2024, 1, 1, 9, 1)),
             (1, 1, "User", "Hi", dt.datetime(2024, 1, 1, 9, 1)),

@@ -26,6 +26,7 @@ def rows(spark, data):
 
 
 def test_sentiment_rules(spark, lexicon):
+    # made-up review texts for the test
     df = rows(spark, [
         (1, "Good film, GREAT seats!", "en"),
         (2, "The staff were not good and rude.", "en"),
@@ -84,6 +85,7 @@ def test_summary_keeps_top_two_in_order(spark):
 
 
 def test_extract_answer(spark):
+    # made-up reviews and questions for the test
     data = [(1, "I read The Road in spring. My sophomore year was hard. I was glad I chose it.",
              "What book did they read?"),
             (2, "Nice seats.", "What about parking?"),
