@@ -55,3 +55,14 @@ def calendar_columns(d: Column, weeks=HOLIDAY_WEEKS) -> list[Column]:
 CALENDAR_PART_NAMES = (
     "year", "month", "month_name", "day_of_month", "day_of_week", "day_name",
     "week_of_year", "day_of_year", "is_school_holiday_week")
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal that reads the same in every session time zone."""
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import DEFAULT_AS_OF, as_date, iso_weekday
+from marquee.functions.dates import DEFAULT_AS_OF, as_date, iso_weekday, ntz_literal
 from marquee.operators import sales as S
 from marquee.operators.calendar import calendar_bounds, sales_on_calendar
 from marquee.operators.common import null_safe_join
@@ -141,7 +141,7 @@ def latest_training_rows(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 def sales_as_known_at(spark: SparkSession, data_dir: str,
                       cutoff=dt.datetime(2024, 7, 1)) -> DataFrame:
     """The clean sales table as it stood before ``cutoff`` (a load time)."""
-    raw = _raw(spark, data_dir).filter(F.col("loaded_at") < F.lit(cutoff))
+    raw = _raw(spark, data_dir).filter(F.col("loaded_at") < ntz_literal(cutoff))
     clean, _ = S.ingest(raw, _cinemas(spark, data_dir))
     return clean
 
