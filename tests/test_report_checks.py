@@ -40,3 +40,21 @@ def test_approximate_quantiles_stay_within_the_rank_bound(spark, sf001):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_review_detail_formats_like_python_and_ignores_unknown_ids(spark):
+    import datetime as dt
+
+    from marquee.operators import reviews as R
+    scores = [0.125, -1.0, 1234.565, 0.135, None, 2.675, -0.005]
+    # made-up enriched reviews for the test
+    rows = [(i, 1, dt.datetime(2024, 1, 1), None if i == 3 else f"N{i}", f"n{i}@example.invalid", "en",
+             f"text {i}", None, None, "offer" if i == 2 else None, s) for i, s in enumerate(scores)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in R.REVIEW_TABLE))
+    got = {r.review_id: r for r in R.review_details(table, [0, 1, 2, 3, 4, 5, 6, 1, 99]).collect()}
+    assert sorted(got) == list(range(7))
+    for i, s in enumerate(scores):
+        assert got[i].score_text == (None if s is None else "{:,.2f}".format(s))
+    assert got[0].score_text == "0.12" and got[1].score_text == "-1.00"
+    assert got[3].heading is None and got[0].heading == "N0 (n0@example.invalid)"
+    assert got[2].has_offer and not got[0].has_offer
