@@ -99,3 +99,27 @@ def test_sales_on_calendar_keeps_nulls_not_zeros(spark, cinemas):
     assert dense.count() == 2 * 3 * 3
     assert dense.filter(F.col("qty").isNotNull()).count() == 1
     assert dense.filter(F.col("qty") == 0).count() == 0
+
+
+def test_restatement_counts_the_version_current_at_the_cutoff(spark, cinemas, scratch):
+    import os
+
+    day = dt.date(2024, 1, 1)
+    cut = dt.datetime(2024, 1, 3)
+    raw = frame(spark, [
+        sale(1, qty=2, amount="20.00", at=dt.datetime(2024, 1, 1, 22)),   # on time, corrected before the cutoff
+        sale(1, qty=3, amount="30.00", at=dt.datetime(2024, 1, 2, 9)),
+        sale(2, qty=1, amount="10.00", at=dt.datetime(2024, 1, 1, 23)),   # on time, corrected after it
+        sale(2, qty=4, amount="40.00", at=cut + dt.timedelta(days=1)),
+        sale(3, qty=5, amount="50.00", at=cut + dt.timedelta(days=5)),    # late row
+        sale(4, day=dt.date(2024, 1, 2), at=dt.datetime(2024, 1, 2, 22)),  # a day that never changes
+    ])
+    data = os.path.join(scratch, "tables")
+    raw.write.parquet(os.path.join(data, "ticket_sales.parquet"))
+    cinemas.write.parquet(os.path.join(data, "cinemas.parquet"))
+    rows = sales_jobs.sales_restatement(spark, data).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.ticket_date, r.first_qty, r.final_qty) == (day, 3 + 1, 3 + 4 + 5)
+    assert (r.first_amount, r.final_amount) == (Decimal("40.00"), Decimal("120.00"))
+    assert r.late_sales == 2
