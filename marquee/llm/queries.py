@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, lines, pieces, simhash
+from marquee.llm import contamination, language, licences, lines, neighbours, pieces, simhash
 
 #: Sites that must share a line before it counts as boilerplate.
 BOILERPLATE_SITES = 10
@@ -60,3 +60,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many sources share."""
     return lines.remove_boilerplate(read(spark, sf_dir, "documents"), BOILERPLATE_SITES)
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    return neighbours.nearest(read(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document."""
+    return licences.scan(read(spark, sf_dir, "documents"))
