@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, licences, lines, neighbours, pieces, simhash
+from marquee.llm import contamination, language, licences, likelihood, lines, neighbours, pieces, simhash, toxicity
 
 #: Sites that must share a line before it counts as boilerplate.
 BOILERPLATE_SITES = 10
 SIMHASH_SHINGLE_WORDS = 4
 SIMHASH_DISTANCE = 4
+TOXIC_SCORE = 0.7
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -70,3 +71,18 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence phrases and notices in each document."""
     return licences.scan(read(spark, sf_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of each document, learned from six of seven folds."""
+    docs = read(spark, sf_dir, "documents")
+    scores = likelihood.log_probability(docs, fold(7) != 2, fold(7) == 3)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score and offending spans of each document, learned from two of three folds."""
+    docs = read(spark, sf_dir, "documents")
+    model = toxicity.learn(docs.where(fold(3) != 1), read(spark, sf_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "spans")
