@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, licences, likelihood, lines, neighbours, pieces, simhash, toxicity
+from marquee.llm import contamination, language, licences, likelihood, lines, neighbours, passages, pieces, simhash, toxicity
 
 #: Sites that must share a line before it counts as boilerplate.
 BOILERPLATE_SITES = 10
@@ -86,3 +86,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.learn(docs.where(fold(3) != 1), read(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).select(
         "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "spans")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of fifty words or more that documents share."""
+    return passages.repeated_passages(read(spark, sf_dir, "documents"))
