@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +105,9 @@ def decode(df: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                texts = [sp.decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
+                sizes = pc.fill_null(pc.list_value_length(part.column(1)), 0).to_numpy(zero_copy_only=False)
+                ids, ends = part.column(1).flatten().to_numpy(), np.cumsum(sizes)
+                texts = [sp.decode(ids[b - n: b].tolist()) if n else "" for b, n in zip(ends, sizes)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["key", "ids", "decoded"])
 
     kind = df.schema[key].dataType.simpleString()
