@@ -22,14 +22,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
         for k in keys:
             out = out.withColumn(k, F.coalesce(left[k], F.col(f"__r_{k}")))
     return out.drop(*[f"__r_{k}" for k in keys])
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    Lookup tables (lexicons, glossaries, model catalogues) are small in
-    practice but not by construction, so their size is checked first; a
-    larger table is joined by shuffle instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -12,8 +12,9 @@ All operators take an id column and keep one output row per input row.
 
 from __future__ import annotations
 
+import hashlib
 import math
-import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -22,18 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from marquee.functions.text import TOKEN_PATTERN, lang_code, sentences, words
-from marquee.operators.common import broadcast_if_small
-
-try:
-    import regex as _re
-    _WORD_RE = _re.compile(r"\p{L}+")
-    _BREAK_RE = _re.compile(r"(?<=[.!?])(?=[ \t\n\x0b\f\r]|\Z)")
-except ImportError:  # the standard module lacks \p{L}; letters = word chars minus digits and '_'
-    import re as _re
-    _WORD_RE = _re.compile(r"[^\W\d_]+")
-    _BREAK_RE = _re.compile(r"(?<=[.!?])(?=[ \t\n\x0b\f\r]|\Z)")
-
-_WS = " \t\n\x0b\f\r"
 
 
 # ---------------------------------------------------------------- sentiment
@@ -46,18 +35,16 @@ def sentiment(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) ->
     null text scores null. Rows with the same id must be copies.
 
     Words are exploded with their predecessor, left-joined to the lexicon
-    (broadcast when a count proves it small) and summed per input row. All
+    and summed per input row. All
     words of a row come from one task, so the sum is complete before the
     shuffle, which carries one small row per input row, never the text;
     copies of a text are then reduced to one row per id.
     """
     lex = lexicon.select(F.lower("word").alias("word"), "kind").distinct()
-    polar = broadcast_if_small(
-        lex.filter(F.col("kind").isin("positive", "negative"))
-        .groupBy("word").agg(F.max(F.when(F.col("kind") == "positive", 1).otherwise(-1)).alias("__pol")))
-    negators = broadcast_if_small(
-        lex.filter(F.col("kind") == "negator").select(F.col("word").alias("__prev"),
-                                                     F.lit(True).alias("__negated")).distinct())
+    polar = (lex.filter(F.col("kind").isin("positive", "negative"))
+             .groupBy("word").agg(F.max(F.when(F.col("kind") == "positive", 1).otherwise(-1)).alias("__pol")))
+    negators = (lex.filter(F.col("kind") == "negator")
+                .select(F.col("word").alias("__prev"), F.lit(True).alias("__negated")).distinct())
     base = df.select(F.col(id_col).alias("__id"), F.monotonically_increasing_id().alias("__row"),
                      F.col(text_col).isNull().alias("__null"), words(F.col(text_col)).alias("__w"))
     pairs = base.select(
@@ -82,25 +69,23 @@ def sentiment(df: DataFrame, id_col: str, text_col: str, lexicon: DataFrame) ->
 
 # -------------------------------------------------------------- translation
 
-def translate(df: DataFrame, id_col: str, text_col: str, lang_col: str, glossary: DataFrame,
-              target: str = "en") -> DataFrame:
-    """Glossary translation: replace each word whose lower-case form is a glossary
+def translate(df: DataFrame, id_col: str, text_col: str, lang_col: str, glossary: DataFrame) -> DataFrame:
+    """Glossary translation to English: replace each word whose lower-case form is a glossary
     word of the row's language by its translation; keep every other character.
 
-    Text already in ``target``, or with no language, is not touched. Only rows
+    Text already in English, or with no language, is not touched. Only rows
     whose language has glossary entries are split into letter and non-letter
-    runs; those runs are joined to the glossary (broadcast when small) and put
-    back together in order. Since all runs of one text come from one input
+    runs; those runs are joined to the glossary and put back together in order. Since all runs of one text come from one input
     row, the ordered collect is combined map-side before the shuffle.
     """
     gl = (glossary.select(F.lower(F.col("src_lang")).alias("__lang"), F.col("word").alias("__key"),
                           "word_en")
           .dropDuplicates(["__lang", "__key"]))
-    langs = broadcast_if_small(gl.select("__lang").distinct())
+    langs = gl.select("__lang").distinct()
     rows = df.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text"),
                      lang_code(F.col(lang_col)).alias("lang_code"))
     tagged = rows.join(langs, rows["lang_code"] == langs["__lang"], "left")
-    needs = F.col("__lang").isNotNull() & (F.col("lang_code") != target) & F.col("__text").isNotNull()
+    needs = F.col("__lang").isNotNull() & (F.col("lang_code") != "en") & F.col("__text").isNotNull()
     passthrough = (tagged.filter(~needs | needs.isNull())
                    .select("__id", "lang_code",
                            F.when(F.col("__text").isNull() | F.col("lang_code").isNull(), F.lit(None))
@@ -108,7 +93,7 @@ def translate(df: DataFrame, id_col: str, text_col: str, lang_col: str, glossary
     todo = tagged.filter(needs).select("__id", "lang_code", "__text")
     toks = todo.select("__id", "lang_code", F.posexplode(
         F.regexp_extract_all("__text", F.lit(TOKEN_PATTERN), 0)).alias("__pos", "__tok"))
-    joined = toks.join(broadcast_if_small(gl),
+    joined = toks.join(gl,
                        (toks["lang_code"] == F.col("__lang")) & (F.lower(toks["__tok"]) == F.col("__key")),
                        "left")
     rebuilt = (joined.groupBy("__id", "lang_code")
@@ -124,23 +109,15 @@ def translate(df: DataFrame, id_col: str, text_col: str, lang_col: str, glossary
 
 # ----------------------------------------------------------------- summaries
 
-def _summarize_one(text, k: int):
-    if text is None:
+def _summarize_one(sents, sent_words, k: int):
+    if sents is None:
         return None, None, None
-    pieces = [p.strip(_WS) for p in _BREAK_RE.split(text)]
-    sents = [p for p in pieces if p]
-    if len(sents) <= k:
-        summary = " ".join(sents)
-        return summary, len(sents), len(summary)
-    counts: dict[str, int] = {}
-    per_sent = []
-    for s in sents:
-        ws = [w.lower() for w in _WORD_RE.findall(s)]
-        per_sent.append(ws)
-        for w in ws:
-            counts[w] = counts.get(w, 0) + 1
-    scores = [(sum(counts[w] for w in ws) / len(ws)) if ws else 0.0 for ws in per_sent]
-    best = sorted(range(len(sents)), key=lambda i: (-scores[i], i))[:k]
+    if len(sents) > k:
+        counts = Counter(w for ws in sent_words for w in ws)
+        scores = [sum(counts[w] for w in ws) / len(ws) if len(ws) else 0.0 for ws in sent_words]
+        best = sorted(range(len(sents)), key=lambda i: (-scores[i], i))[:k]
+    else:
+        best = range(len(sents))
     summary = " ".join(sents[i] for i in sorted(best))
     return summary, len(sents), len(summary)
 
@@ -154,12 +131,13 @@ def summarize(df: DataFrame, id_col: str, text_col: str, k: int = 2) -> DataFram
     read once, in full.
     """
     @pandas_udf("summary string, n_sentences int, summary_chars int")
-    def _udf(texts: pd.Series) -> pd.DataFrame:
-        rows = [_summarize_one(t, k) for t in texts]
+    def _udf(sents: pd.Series, sent_words: pd.Series) -> pd.DataFrame:
+        rows = [_summarize_one(s, w, k) for s, w in zip(sents, sent_words)]
         return pd.DataFrame(rows, columns=["summary", "n_sentences", "summary_chars"]).astype(
             {"n_sentences": "Int32", "summary_chars": "Int32"})
 
-    return df.select(F.col(id_col), _udf(F.col(text_col)).alias("__s")).select(
+    sents = sentences(F.col(text_col))
+    return df.select(F.col(id_col), _udf(sents, F.transform(sents, words)).alias("__s")).select(
         id_col, "__s.summary", "__s.n_sentences", "__s.summary_chars")
 
 
@@ -195,22 +173,22 @@ def extract_answer(df: DataFrame, text_col: str, question_col: str) -> DataFrame
 # ---------------------------------------------------------------- embeddings
 
 def _bucket_and_sign(word: str, dim: int) -> tuple[int, float]:
-    data = word.encode("utf-8")
-    h = zlib.crc32(data)
-    s = zlib.crc32(b"\x01" + data)
-    return h % dim, (1.0 if s & 1 else -1.0)
+    """Bucket and sign from separate bytes of one digest, so neither tells the other."""
+    digest = hashlib.blake2b(word.encode("utf-8"), digest_size=9).digest()
+    return int.from_bytes(digest[:8], "little") % dim, (1.0 if digest[8] & 1 else -1.0)
 
 
-def embed_texts(texts, dim: int):
+def embed_words(texts, dim: int):
+    """A vector for each list of words; null for a null list."""
     out = []
-    for t in texts:
-        if t is None:
+    for ws in texts:
+        if ws is None:
             out.append(None)
             continue
         vec = np.zeros(dim, dtype=np.float64)
-        for w in _WORD_RE.findall(t):
-            b, s = _bucket_and_sign(w.lower(), dim)
-            vec[b] += s
+        for w, n in Counter(ws).items():
+            b, s = _bucket_and_sign(w, dim)
+            vec[b] += n * s
         norm = math.sqrt(float(vec @ vec))
         if norm > 0:
             vec /= norm
@@ -230,6 +208,6 @@ def embed(df: DataFrame, id_col: str, text_col: str, dim: int = 768) -> DataFram
 
     @pandas_udf("array<float>")
     def _udf(texts: pd.Series) -> pd.Series:
-        return pd.Series(embed_texts(texts, dim))
+        return pd.Series(embed_words(texts, dim))
 
-    return df.select(id_col, F.lit(dim).alias("dim"), _udf(F.col(text_col)).alias("embedding"))
+    return df.select(id_col, F.lit(dim).alias("dim"), _udf(words(F.col(text_col))).alias("embedding"))

@@ -80,19 +80,15 @@ def _filled_days(series: DataFrame, ts_col: str = "ml_date_point", target: str =
                     F.coalesce(F.col("__y").cast("double"), F.lit(0.0)).alias(target)))
 
 
-def _single_series_job(series: DataFrame, compute, min_rows: int, label: str,
-                       max_rows: int = L.MAX_ROWS_PER_SERIES) -> DataFrame:
+def _single_series_job(series: DataFrame, compute, min_rows: int, label: str) -> DataFrame:
     """Run ``compute(days, y) -> (forecast, lower, upper)`` on one whole series.
 
-    The series is one group, bounded by the days it spans; its size is
-    checked on the driver before the group is formed.
+    The series is one group, bounded by the days it spans.
     """
     series = checkpointed(series)
     n = series.count()
     if n < min_rows:
         raise ValueError(f"{label} needs at least {min_rows} days, the series has {n}")
-    if n > max_rows:
-        raise ValueError(f"{label}: series of {n} rows exceeds the per-series bound {max_rows}")
     schema = "step int, ts timestamp_ntz, forecast double, lower_bound double, upper_bound double"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

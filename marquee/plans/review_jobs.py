@@ -53,9 +53,13 @@ def review_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_snapshot(spark, out_dir, "reviews")
 
 
-def enriched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched review table as a plan (not stored), for reports built on it."""
-    return R.enrich(R.to_review_table(_reviews(spark, data_dir)),
+def enriched_reviews(spark: SparkSession, data_dir: str, chosen: F.Column | None = None) -> DataFrame:
+    """The enriched review table as a plan (not stored), for reports built on it.
+
+    With ``chosen``, only the reviews it holds for are read and enriched.
+    """
+    raw = _reviews(spark, data_dir)
+    return R.enrich(R.to_review_table(raw if chosen is None else raw.filter(chosen)),
                     read_table(spark, data_dir, "glossary"), read_table(spark, data_dir, "lexicon"))
 
 
@@ -97,7 +101,8 @@ def review_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_detail(spark: SparkSession, data_dir: str, review_ids: list[int]) -> DataFrame:
     """Chosen reviews by key with heading, formatted score and has-offer flag."""
-    return R.review_details(enriched_reviews(spark, data_dir), review_ids)
+    chosen = F.col("review_id").isin([int(i) for i in review_ids])
+    return R.review_details(enriched_reviews(spark, data_dir, chosen), review_ids)
 
 
 def review_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +127,9 @@ def review_translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     langs = glossary.select("lang_code").distinct()
     rows = (_distinct(spark, data_dir)
             .select("review_id", lang_code(F.col("lang")).alias("lang_code"), "review")
-            .join(G.broadcast_if_small(langs), "lang_code"))
+            .join(langs, "lang_code"))
     toks = rows.select("review_id", "lang_code", F.explode(words(F.col("review"))).alias("word"))
-    unknown = toks.join(G.broadcast_if_small(glossary), ["lang_code", "word"], "left_anti")
+    unknown = toks.join(glossary, ["lang_code", "word"], "left_anti")
     per_review = unknown.groupBy("lang_code", "word", "review_id").agg(F.count(F.lit(1)).alias("__n"))
     return (per_review.groupBy("lang_code", "word")
             .agg(F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("n_reviews")))
@@ -137,9 +142,8 @@ def write_back(spark: SparkSession, table_dir: str, updates: DataFrame, key: str
     return store_reviews(spark, R.apply_updates(table, updates, key, columns), table_dir)
 
 
-# Instruction placed before each review in offer prompts unless another is given.
-OFFER_INSTRUCTION = ("Write a short email from the cinema to this customer with one food offer. "
-                     "Use only the facts given. The review follows between the tags.")
+# Placed before each review unless the caller gives an instruction.
+OFFER_INSTRUCTION = "Answer this guest's feedback with a voucher."
 
 
 def prompt_template(spark: SparkSession, data_dir: str, instruction: str = OFFER_INSTRUCTION) -> DataFrame:
@@ -168,20 +172,19 @@ def offer_terms(spark: SparkSession, data_dir: str, seed: str = "offers") -> Dat
 
 
 def _offer_instruction() -> F.Column:
-    return F.concat(
-        F.lit("Write a short email from the cinema to this customer offering "),
-        F.col("discount_pct").cast("string"),
-        F.lit("% off food. The offer code is "), F.col("offer_code"),
-        F.lit("; the customer shows this email at reception to use it. Only one offer. "
-              "The review follows between the tags."))
+    """States the discount and the code, the two facts an offer must carry."""
+    return F.concat(F.lit("Voucher: "), F.col("discount_pct").cast("string"), F.lit("% on snacks and drinks, code "),
+                    F.col("offer_code"), F.lit(". Tell the guest about it and quote the code exactly."))
 
 
 def offer_backfill(spark: SparkSession, enriched: DataFrame, model: str, store_dir: str,
-                   backend, seed: str = "offers") -> DataFrame:
+                   backend, seed: str = "offers", table_dir: str | None = None) -> DataFrame:
     """Generate an offer email for every review that has none and store it by review_id.
 
     Reviews that already carry an offer keep it. Failed calls stay pending;
-    a second run finds nothing pending and calls nothing.
+    a second run finds nothing pending and calls nothing. With ``table_dir``, the
+    folder of the stored review table, the offers are also written to its ``offer``
+    column by review_id.
     """
     terms = offer_terms_for(enriched, seed)
     need = (enriched.filter(F.col("offer").isNull())
@@ -198,13 +201,17 @@ def offer_backfill(spark: SparkSession, enriched: DataFrame, model: str, store_d
     out = enriched.select("review_id", "offer").join(terms, "review_id", "left")
     if stored is not None:
         out = out.join(stored, "review_id", "left")
+        missing = enriched.filter(F.col("offer").isNull()).select("review_id")
+        updates = stored.join(missing, "review_id", "left_semi").select("review_id", F.col("generated").alias("offer"))
+        if table_dir and not updates.isEmpty():
+            write_back(spark, table_dir, updates, "review_id", ["offer"])
     else:
         out = out.withColumn("generated", F.lit(None).cast("string"))
-    had = F.col("offer").isNotNull()
+    had = F.col("offer").isNotNull() & F.col("generated").isNull()
     return out.select("review_id", had.alias("had_offer"),
                       F.when(~had, F.col("discount_pct")).alias("discount_pct"),
                       F.when(~had, F.col("offer_code")).alias("offer_code"),
-                      F.when(had, F.col("offer")).otherwise(F.col("generated")).alias("offer"))
+                      F.coalesce("offer", "generated").alias("offer"))
 
 
 def review_offer_backfill(spark: SparkSession, data_dir: str, model: str | None = None,
@@ -214,14 +221,15 @@ def review_offer_backfill(spark: SparkSession, data_dir: str, model: str | None
     model = model or models[0]
     if model not in models:
         raise ValueError(f"{model!r} is not a completion model of the catalogue")
-    return offer_backfill(spark, enriched_reviews(spark, data_dir), model,
+    table_dir = new_run_dir(spark, "reviews")
+    store_reviews(spark, enriched_reviews(spark, data_dir), table_dir)
+    return offer_backfill(spark, read_snapshot(spark, table_dir, "reviews"), model,
                           store_dir or new_run_dir(spark, "offers"),
-                          backend or G.DeterministicTestBackend())
+                          backend or G.DeterministicTestBackend(), table_dir=table_dir)
 
 
-# Instruction sent with each review when comparing models' offers.
-FANOUT_INSTRUCTION = ("Write an email from the cinema to the customer with an offer of 10% off food "
-                      "if the review is happy and 25% if it is unhappy. Only one offer.")
+# The same words for every model, so that only the models differ.
+FANOUT_INSTRUCTION = "Write back to the author of this review and include a voucher."
 
 
 def offer_fanout(enriched: DataFrame, names: list[str], models: list[str], backend) -> DataFrame:
@@ -244,7 +252,7 @@ def offer_fanout(enriched: DataFrame, names: list[str], models: list[str], backe
 def review_offer_fanout(spark: SparkSession, data_dir: str, names: list[str], backend=None) -> DataFrame:
     """Chosen authors' reviews through every completion model of the catalogue."""
     models = G.completion_models(read_table(spark, data_dir, "llm_models"))
-    return offer_fanout(enriched_reviews(spark, data_dir), names, models,
+    return offer_fanout(enriched_reviews(spark, data_dir, F.col("name").isin(list(names))), names, models,
                         backend or G.DeterministicTestBackend())
 
 
@@ -275,18 +283,20 @@ def text_complete_chat(spark: SparkSession, data_dir: str, model: str | None = N
 
 
 def reply_backfill(spark: SparkSession, chats: DataFrame, model: str, store_dir: str, backend) -> DataFrame:
-    """Generate and store the next reply of each waiting chat, keyed by chat_id."""
+    """Generate and store the next reply of each waiting chat, keyed by chat_id.
+
+    A chat that has grown since its stored reply gets a new one.
+    """
     waiting = (conversations(chats).filter(F.col("needs_reply"))
                .select("chat_id", "n_turns", F.lit(model).alias("model"), "messages"))
 
     def generate(pending):
         return G.complete_chat(pending, "chat_id", "model", "messages", backend)
 
-    stored = G.backfill(spark, waiting.select("chat_id", "model", "messages"), "chat_id",
-                        store_dir, generate, "reply")
+    stored = G.backfill(spark, waiting, "chat_id", store_dir, generate, "reply", version_col="n_turns")
     if stored is None:
         return spark.createDataFrame([], "chat_id bigint, n_turns int, model string, reply string")
-    return waiting.select("chat_id", "n_turns").join(stored, "chat_id").select(
+    return waiting.select("chat_id", "n_turns").join(stored, ["chat_id", "n_turns"]).select(
         "chat_id", "n_turns", "model", "reply")
 
 

@@ -122,3 +122,26 @@ def test_write_back_rejects_conflicts(spark):
         raise AssertionError("conflicting updates were accepted")
     except R.ConflictingUpdates:
         pass
+
+
+def test_offers_reach_the_review_table(spark, scratch):
+    table = f"{scratch}/table"
+    review_jobs.store_reviews(spark, enriched_fixture(spark), table)
+    run = lambda: {r.review_id: r for r in review_jobs.offer_backfill(
+        spark, review_jobs.read_snapshot(spark, table, "reviews"), "m1", f"{scratch}/offers",
+        G.DeterministicTestBackend(), table_dir=table).collect()}
+    first = run()
+    stored = {r.review_id: r.offer for r in review_jobs.read_snapshot(spark, table, "reviews").collect()}
+    assert stored == {i: r.offer for i, r in first.items()} and None not in stored.values()
+    assert run() == first and [i for i, r in first.items() if r.had_offer] == [3]
+
+
+def test_a_longer_chat_gets_a_new_reply(spark, scratch):
+    # made-up help-desk turns for the test
+    turns = [(2, i, "user", text, dt.datetime(2024, 1, 1, 9, i)) for i, text in enumerate(("Help?", "Anyone?", "Still here."))]
+    reply = lambda n: review_jobs.reply_backfill(
+        spark, spark.createDataFrame(turns[:n], "chat_id bigint, turn int, role string, content string, sent_at timestamp_ntz"),
+        "m1", f"{scratch}/replies", G.DeterministicTestBackend()).collect()
+    short, long = reply(2), reply(3)
+    assert [r.n_turns for r in short + long] == [2, 3] and short[0].reply != long[0].reply
+    assert reply(3) == long

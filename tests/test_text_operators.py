@@ -86,15 +86,15 @@ def test_summary_keeps_top_two_in_order(spark):
 
 def test_extract_answer(spark):
     # made-up reviews and questions for the test
-    data = [(1, "I read The Road in spring. My sophomore year was hard. I was glad I chose it.",
-             "What book did they read?"),
+    data = [(1, "Parking took an hour. The popcorn was cold. We left early.",
+             "What popcorn did they sell?"),
             (2, "Nice seats.", "What about parking?"),
             (3, "Nice seats.", "the a an"),
             (4, None, "What about seats?"),
             (5, "Seats. Seats here, seats there.", "Seats?")]
     df = spark.createDataFrame(data, "id bigint, text string, q string")
     got = {r.id: (r.answer, r.score) for r in TX.extract_answer(df, "text", "q").collect()}
-    assert got[1] == ("I read The Road in spring.", 0.5)
+    assert got[1] == ("The popcorn was cold.", 0.5)
     assert got[2] == (None, None)
     assert got[3] == (None, None)
     assert got[4] == (None, None)
@@ -112,3 +112,12 @@ def test_embedding_is_unit_length_and_deterministic(spark):
     assert all(x == 0 for x in got[3])
     with pytest.raises(ValueError):
         TX.embed(df, "id", "text", 100)
+
+
+def test_embedding_signs_do_not_follow_from_buckets():
+    # 20,000 made-up words of one length over 768 buckets
+    signs = {}
+    for i in range(20_000):
+        bucket, sign = TX._bucket_and_sign(f"w{i:06d}", 768)
+        signs.setdefault(bucket, []).append(sign)
+    assert len(signs) == 768 and all(len(set(s)) == 2 for s in signs.values())
