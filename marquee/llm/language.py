@@ -139,9 +139,10 @@ def learn(df: DataFrame, vocabulary: bytes, text: str = "text", language: str =
 
     labelled = df.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(language).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h"))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod("h", F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sample = labelled.join(sizes, "lang").where(share < F.lit(float(sample_rows)) / F.col("n"))
+    share = F.lit(0.0)
+    for name, n in labelled.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == name, sample_rows / n).otherwise(share)
+    sample = labelled.where(F.pmod("h", F.lit(1 << 40)) / F.lit(float(1 << 40)) < share)
     words = (sample.select("lang", F.explode(F.split(_letters("text"), " ")).alias("word")).where("word <> ''")
              .groupBy("lang", "word").count())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -161,6 +162,36 @@ def learn(df: DataFrame, vocabulary: bytes, text: str = "text", language: str =
     return Model(languages, hashes[order], longest, probability)
 
 
+class WordScores:
+    """Log-probabilities of words, remembered across blocks up to a fixed number of words."""
+
+    size, part = 400_000, 20_000
+
+    def __init__(self, model: Model):
+        self.model = model
+        self.hashes, self.scores = np.zeros(0, np.uint64), np.zeros((0, len(model.languages)))
+
+    def __call__(self, hashes: np.ndarray, text) -> np.ndarray:
+        """Scores of words given by distinct hashes; ``text`` maps a place in ``hashes`` to its word."""
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self.hashes)
+        known[inside] = self.hashes[place[inside]] == hashes[inside]
+        out = np.empty((len(hashes), len(self.model.languages)))
+        out[known] = self.scores[place[known]]
+        new = np.flatnonzero(~known)
+        for at in range(0, len(new), self.part):
+            here = new[at: at + self.part]
+            out[here] = Lattice([text(i) for i in here], self.model.hashes, self.model.longest).log_probability(self.model.probability)
+        if len(new):
+            full = len(self.hashes) + len(new) > self.size
+            self.hashes = hashes if full else np.concatenate([self.hashes, hashes[new]])
+            self.scores = out if full else np.concatenate([self.scores, out[new]])
+            order = np.argsort(self.hashes)
+            self.hashes, self.scores = self.hashes[order], self.scores[order]
+        return out
+
+
 def identify(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``lang_pred`` and ``score`` for every row of ``df``.
 
@@ -169,13 +200,13 @@ def identify(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text
     without letters, or a model without languages, gives ``und`` and score 0.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 1, 16_000_000):
+        scores = WordScores(model)
+        for batch in blocks(batches, 1):
             words = split_words(batch.column(1).to_pylist())
             first, number = distinct(words.hash)
             best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
             if len(first) and model.languages:
-                lattice = Lattice([words.text(i) for i in first], model.hashes, model.longest)
-                each = lattice.log_probability(model.probability)[number]
+                each = scores(words.hash[first], lambda i: words.text(first[i]))[number]
                 total = np.stack([np.bincount(words.row, x, batch.num_rows) for x in each.T], axis=1)
                 has_words = words.per_row() > 0
                 odds = np.exp(total - total.max(axis=1, keepdims=True))

@@ -22,7 +22,7 @@ from marquee.session import new_run_dir
 
 FILTER_BITS = 1 << 28
 PROBES = 3
-BLOCK_TEXT = 8_000_000
+BLOCK_TEXT = 6_000_000
 #: Distinct words of blocks, and pairs of words, that one task sums.
 GROUP_ENTRIES = 2_000_000
 #: The end of a text, which is also what its first word follows.

@@ -72,7 +72,9 @@ def split_words(texts: Sequence[str | None], separators: np.ndarray = SPACE) ->
     row = np.searchsorted(limits, start, side="right")
     power, inverse = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * power[: len(data)], out=total[1:])
+    values = _BYTE_VALUE[data]
+    values *= power[: len(data)]
+    np.cumsum(values, out=total[1:])
     return Words(buffer, start, end, row, mix((total[end] - total[start]) * inverse[start]), len(parts))
 
 
