@@ -16,8 +16,7 @@ from marquee.session import new_run_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, which have no language."""
     model = language.learn(docs, queries.vocabulary())
-    found = language.identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), model, key="doc")
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc.*")
+    return docs.where(language.prediction(model)["lang_pred"] != language.UNDETERMINED)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

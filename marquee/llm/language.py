@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -192,6 +192,31 @@ class WordScores:
         return out
 
 
+def prediction(model: Model, text: str = "text") -> Column:
+    """A struct of ``lang_pred`` and ``score`` for each row; see ``identify``."""
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scores = WordScores(model)
+        for batch in texts:
+            names, sure = [], []
+            for block in blocks(iter([pa.RecordBatch.from_arrays([batch], ["text"])]), 0):
+                words = split_words(block.column(0).to_pylist())
+                first, number = distinct(words.hash)
+                best, score = np.full(block.num_rows, -1), np.zeros(block.num_rows)
+                if len(first) and model.languages:
+                    each = scores(words.hash[first], lambda i: words.text(first[i]))[number]
+                    total = np.stack([np.bincount(words.row, x, block.num_rows) for x in each.T], axis=1)
+                    has_words = words.per_row() > 0
+                    odds = np.exp(total - total.max(axis=1, keepdims=True))
+                    best[has_words] = odds.argmax(axis=1)[has_words]
+                    score[has_words] = (1 / odds.sum(axis=1))[has_words]
+                names += [model.languages[i] if i >= 0 else UNDETERMINED for i in best]
+                sure += score.tolist()
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(sure, pa.float64())], ["lang_pred", "score"])
+
+    return predict(_letters(text))
+
+
 def identify(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``lang_pred`` and ``score`` for every row of ``df``.
 
@@ -199,23 +224,4 @@ def identify(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text
     are equally likely beforehand; ties go to the first language by name. A text
     without letters, or a model without languages, gives ``und`` and score 0.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = WordScores(model)
-        for batch in blocks(batches, 1):
-            words = split_words(batch.column(1).to_pylist())
-            first, number = distinct(words.hash)
-            best, score = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            if len(first) and model.languages:
-                each = scores(words.hash[first], lambda i: words.text(first[i]))[number]
-                total = np.stack([np.bincount(words.row, x, batch.num_rows) for x in each.T], axis=1)
-                has_words = words.per_row() > 0
-                odds = np.exp(total - total.max(axis=1, keepdims=True))
-                best[has_words] = odds.argmax(axis=1)[has_words]
-                score[has_words] = (1 / odds.sum(axis=1))[has_words]
-            names = [model.languages[i] if i >= 0 else UNDETERMINED for i in best]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(score)],
-                                             ["key", "lang_pred", "score"])
-
-    kind = df.schema[key].dataType.simpleString()
-    rows = df.select(F.col(key).alias("key"), _letters(text).alias("text"))
-    return rows.mapInArrow(run, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+    return df.select(F.col(key), prediction(model, text).alias("found")).select(key, "found.lang_pred", "found.score")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -54,7 +54,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2^64, at least ``n`` of each."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
-            factors = np.full(max(n, BLOCK_BYTES // 2), base, np.uint64)
+            factors = np.full(max(n, BLOCK_BYTES), base, np.uint64)
             factors[0] = 1
             _powers[k] = np.cumprod(factors, dtype=np.uint64)
     return _powers[0], _powers[1]
