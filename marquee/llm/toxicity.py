@@ -187,8 +187,9 @@ def learn(df: DataFrame, labels: DataFrame, sample_rows: int = 2500, key: str =
     share = {side: min(1.0, sample_rows / max(1, counts.get(side, 0))) for side in (False, True)}
     place = F.pmod(F.xxhash64("k"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = known.where(place < F.when(F.col("toxic"), share[True]).otherwise(share[False]))
-    sample = (df.select(F.col(key).alias("k"), F.lower(text).alias("text")).join(chosen, "k")
-              .select("k", "text", "toxic").toArrow().sort_by([("k", "ascending"), ("text", "ascending")]))
+    # About two times ``sample_rows`` keys, so that texts stay where they are; repeated keys give one text.
+    sample = (df.select(F.col(key).alias("k"), F.lower(text).alias("text")).join(F.broadcast(chosen), "k")
+              .groupBy("k", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("k"))
     toxic = np.array(sample["toxic"].to_pylist(), bool)
     return fit(sample["text"].to_pylist(), toxic, np.where(toxic, 1 / share[True], 1 / share[False]))
 
