@@ -21,7 +21,8 @@ from pyspark.sql.window import Window
 from marquee.llm.words import mix
 from marquee.session import checkpointed
 
-TABLES, PROJECTIONS, WIDTH = 8, 5, 2.0
+#: Few tables with many probes: each table copies every vector, a probe only those of queries.
+TABLES, PROJECTIONS, WIDTH = 2, 5, 2.5
 #: Rows of the sample on which the number of probes is fitted, and its queries.
 SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 300
 TARGET_RECALL = 0.97
