@@ -31,17 +31,27 @@ def type_key(c: Column) -> Column:
     return F.lower(strip_blanks(c))
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One row per ``sale_id``: its row with the greatest ``loaded_at``.
+def settlements(raw: DataFrame) -> DataFrame:
+    """The columns of raw settlements, with ``type_code``: the ticket type's place in
+    ``VALID_TYPES``, from 1, or null for any other spelling."""
+    names = F.array(*(F.lit(t) for t in VALID_TYPES))
+    code = F.nullif(F.array_position(names, type_key(F.col("ticket_type"))), F.lit(0))
+    return raw.select(*RAW_COLUMNS, code.alias("type_code"))
+
+
+def latest_versions(raw: DataFrame, *measures: Column) -> DataFrame:
+    """One row per ``sale_id`` of ``settlements``: its row with the greatest ``loaded_at``.
 
     ``max_by`` aggregates partially before the shuffle, so exact repeats and a
     sale loaded many times collapse map-side instead of landing in one task.
+    Each column has its own aggregate: where nothing reads the raw ticket type, only
+    fixed-width values are left and Spark aggregates by hash instead of sorting.
     Rows equal in (sale_id, loaded_at) are copies, so ties are harmless.
+    ``measures`` are further aggregates over a sale's rows.
     """
-    cols = [c for c in raw.columns]
-    return (raw.groupBy("sale_id")
-            .agg(F.max_by(F.struct(*cols), "loaded_at").alias("__r"))
-            .select(*[F.col(f"__r.{c}").alias(c) for c in cols]))
+    others = [c for c in raw.columns if c not in ("sale_id", "loaded_at")]
+    return raw.groupBy("sale_id").agg(F.max("loaded_at").alias("loaded_at"),
+                                      *(F.max_by(c, "loaded_at").alias(c) for c in others), *measures)
 
 
 def validate(latest: DataFrame, cinemas: DataFrame) -> DataFrame:
@@ -52,15 +62,15 @@ def validate(latest: DataFrame, cinemas: DataFrame) -> DataFrame:
     """
     known = cinemas.select("cinema_id", F.lit(True).alias("__known"))
     joined = latest.join(known, "cinema_id", "left")
-    tk = type_key(F.col("ticket_type"))
     reason = (F.when(F.col("cinema_id").isNull(), "missing_cinema")
               .when(F.col("__known").isNull(), "unknown_cinema")
               .when(F.col("ticket_date").isNull(), "missing_date")
-              .when(tk.isNull() | ~tk.isin(*VALID_TYPES), "bad_type")
+              .when(F.col("type_code").isNull(), "bad_type")
               .when(F.col("qty").isNull(), "missing_qty")
               .when(F.col("total_amount").isNull(), "missing_amount"))
+    names = F.array(*(F.lit(t.capitalize()) for t in VALID_TYPES))
     return joined.select(*latest.columns, reason.alias("reason"),
-                         F.initcap(tk).alias("clean_type"))
+                         F.get(names, (F.col("type_code") - 1).cast("int")).alias("clean_type"))
 
 
 def clean_rows(checked: DataFrame) -> DataFrame:
@@ -84,7 +94,7 @@ def ingest(raw: DataFrame, cinemas: DataFrame) -> tuple[DataFrame, DataFrame]:
     The latest version of each sale decides: when it fails validation the
     sale is quarantined and no earlier version stands in for it.
     """
-    checked = validate(latest_versions(raw.select(*RAW_COLUMNS)), cinemas)
+    checked = validate(latest_versions(settlements(raw)), cinemas)
     return clean_rows(checked), reject_rows(checked)
 
 
@@ -96,33 +106,31 @@ def daily_totals(clean: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("settlements")))
 
 
-def merge_batch(clean: DataFrame, rejects: DataFrame, batch: DataFrame,
-                cinemas: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Upsert a batch of raw settlements into a stored clean table and quarantine.
+def stored_rows(checked: DataFrame) -> DataFrame:
+    """Checked sales as the sales table holds them: ``part`` is ``clean`` or ``quarantine``,
+    and quarantined rows keep their raw ticket type."""
+    valid = F.col("reason").isNull()
+    return checked.select(
+        "sale_id", "cinema_id", "ticket_date",
+        F.when(valid, F.col("clean_type")).otherwise(F.col("ticket_type")).alias("ticket_type"),
+        "qty", "total_amount", "loaded_at", "reason",
+        F.when(valid, "clean").otherwise("quarantine").alias("part"))
+
 
-    A batch version replaces the stored sale only when it was loaded later;
-    unseen sales are inserted; a winning version that fails validation moves
-    the sale to the quarantine. Returns (new clean, new quarantine, winners).
+def changed_sales(stored: DataFrame, batch: DataFrame, cinemas: DataFrame) -> DataFrame:
+    """The rows that a batch of raw settlements puts in place of stored ones, or adds.
 
-    Only the stored rows of sales the batch touches are compared (a semi join
-    on the batch keys), and untouched rows pass through an anti join, so a
-    small batch never shuffles the whole stored table against itself.
+    A batch version replaces the stored sale only when it was loaded later; a
+    version that fails validation moves the sale to the quarantine. Only the
+    stored rows of sales that the batch touches are compared.
     """
-    incoming = latest_versions(batch.select(*RAW_COLUMNS))
-    keys = incoming.select("sale_id")
-    stored = (clean.select("sale_id", "loaded_at")
-              .unionByName(rejects.select("sale_id", "loaded_at"))
-              .join(keys, "sale_id", "left_semi")
-              .groupBy("sale_id").agg(F.max("loaded_at").alias("__stored_at")))
-    winners = (incoming.join(stored, "sale_id", "left")
-               .filter(F.col("__stored_at").isNull()
-                       | (F.col("loaded_at") > F.col("__stored_at")))
-               .drop("__stored_at"))
-    checked = validate(winners, cinemas)
-    win_keys = winners.select("sale_id")
-    new_clean = clean.join(win_keys, "sale_id", "left_anti").unionByName(clean_rows(checked))
-    new_rejects = rejects.join(win_keys, "sale_id", "left_anti").unionByName(reject_rows(checked))
-    return new_clean, new_rejects, checked
+    incoming = latest_versions(settlements(batch))
+    stored_at = (stored.select("sale_id", F.col("loaded_at").alias("__stored_at"))
+                 .join(incoming.select("sale_id"), "sale_id", "left_semi"))
+    newer = (incoming.join(stored_at, "sale_id", "left")
+             .filter(F.col("__stored_at").isNull() | (F.col("loaded_at") > F.col("__stored_at")))
+             .drop("__stored_at"))
+    return stored_rows(validate(newer, cinemas))
 
 
 def load_versions(raw: DataFrame) -> DataFrame:
@@ -133,6 +141,6 @@ def load_versions(raw: DataFrame) -> DataFrame:
     over the distinct versions of a sale only.
     """
     from pyspark.sql import Window
-    distinct = raw.select(*RAW_COLUMNS).dropDuplicates(["sale_id", "loaded_at"])
+    distinct = settlements(raw).dropDuplicates(["sale_id", "loaded_at"])
     w = Window.partitionBy("sale_id").orderBy("loaded_at")
     return distinct.withColumn("next_loaded_at", F.lead("loaded_at").over(w))

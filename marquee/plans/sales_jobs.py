@@ -16,7 +16,7 @@ from marquee.operators.series import (
     to_model_rows, training_window)
 from marquee.session import checkpointed, new_run_dir
 from marquee.sources.snapshots import read_snapshot, write_snapshot
-from marquee.sources.tables import read_table
+from marquee.sources.tables import SCHEMAS, read_table
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +34,24 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_ingest(spark: SparkSession, raw: DataFrame, cinemas: DataFrame, table_dir: str) -> str:
-    """Clean and quarantine ``raw`` and commit both as one snapshot version.
+    """Clean ``raw`` and commit valid and quarantined sales as one snapshot version, in one write."""
+    checked = S.validate(S.latest_versions(S.settlements(raw)), cinemas)
+    return write_snapshot(spark, table_dir, {"sales": S.stored_rows(checked)}, partition_by="part")
 
-    The validated rows are kept for the two writes so the raw table is
-    deduplicated once, not once per part.
-    """
-    checked = S.validate(S.latest_versions(raw.select(*S.RAW_COLUMNS)), cinemas).persist()
-    try:
-        return write_snapshot(spark, table_dir, {"clean": S.clean_rows(checked),
-                                                 "quarantine": S.reject_rows(checked)})
-    finally:
-        checked.unpersist()
+
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_snapshot(spark, table_dir, "sales", schema=SCHEMAS["ticket_sales"] + ", reason string, part string")
+
+
+def stored_sales(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean sales of the current snapshot."""
+    return _stored(spark, table_dir).filter("part = 'clean'").select(*S.RAW_COLUMNS)
+
+
+def stored_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantined sales of the current snapshot, each with the first check it failed."""
+    return (_stored(spark, table_dir).filter("part = 'quarantine'")
+            .select("sale_id", "reason", F.col("ticket_type").alias("raw_ticket_type"), "loaded_at"))
 
 
 def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,27 +63,27 @@ def sales_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out_dir = out_dir or new_run_dir(spark, "sales")
     store_ingest(spark, _raw(spark, data_dir), _cinemas(spark, data_dir), out_dir)
-    return read_snapshot(spark, out_dir, "clean")
+    return stored_sales(spark, out_dir)
 
 
 def sales_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantined sales of an ingest, each with the first check it failed."""
     out_dir = out_dir or new_run_dir(spark, "sales")
     store_ingest(spark, _raw(spark, data_dir), _cinemas(spark, data_dir), out_dir)
-    return read_snapshot(spark, out_dir, "quarantine")
+    return stored_rejects(spark, out_dir)
 
 
-def merge_into_store(spark: SparkSession, table_dir: str, batch: DataFrame,
-                     cinemas: DataFrame) -> str:
-    """Upsert a batch of raw settlements into the current snapshot; commit a new one."""
-    clean = read_snapshot(spark, table_dir, "clean")
-    rejects = read_snapshot(spark, table_dir, "quarantine")
-    new_clean, new_rejects, checked = S.merge_batch(clean, rejects, batch, cinemas)
-    checked.persist()
-    try:
-        return write_snapshot(spark, table_dir, {"clean": new_clean, "quarantine": new_rejects})
-    finally:
-        checked.unpersist()
+def merge_into_store(spark: SparkSession, table_dir: str, batch: DataFrame, cinemas: DataFrame) -> str | None:
+    """Upsert a batch of raw settlements into the current snapshot and commit a new one.
+
+    A batch that changes nothing writes nothing and returns None.
+    """
+    stored = _stored(spark, table_dir)
+    changed = checkpointed(S.changed_sales(stored, batch, cinemas))
+    if changed.isEmpty():
+        return None
+    merged = stored.join(changed.select("sale_id"), "sale_id", "left_anti").unionByName(changed)
+    return write_snapshot(spark, table_dir, {"sales": merged}, partition_by="part")
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,19 +196,15 @@ def sales_restatement(spark: SparkSession, data_dir: str, settle_days: int = 2)
 
 def sales_quality_report(spark: SparkSession, data_dir: str, settle_days: int = 2) -> DataFrame:
     """Per raw cinema_id (null included): raw rows, repeats, late rows, sales, corrections, rejects."""
-    raw = _raw(spark, data_dir).select(*S.RAW_COLUMNS)
-    distinct = raw.groupBy(*S.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("__mult"))
+    raw = S.settlements(_raw(spark, data_dir))
+    distinct = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__mult"))
     is_late = F.col("ticket_date").isNotNull() & (F.col("loaded_at") >= _cutoff("ticket_date", settle_days))
     rows = (distinct.groupBy("cinema_id")
             .agg(F.sum("__mult").alias("raw_rows"),
                  F.sum(F.col("__mult") - 1).alias("repeated_rows"),
                  F.sum(F.when(is_late, F.col("__mult")).otherwise(0)).alias("late_rows")))
-    per_sale = (distinct.groupBy("sale_id")
-                .agg(F.count_distinct("loaded_at").alias("__loads"),
-                     F.max_by(F.struct(*S.RAW_COLUMNS), "loaded_at").alias("__r"))
-                .select("__loads", *[F.col(f"__r.{c}").alias(c) for c in S.RAW_COLUMNS]))
-    checked = S.validate(per_sale.drop("__loads"), _cinemas(spark, data_dir)) \
-        .join(per_sale.select("sale_id", "__loads"), "sale_id")
+    per_sale = S.latest_versions(distinct.drop("__mult"), F.count_distinct("loaded_at").alias("__loads"))
+    checked = S.validate(per_sale, _cinemas(spark, data_dir))
     sales = (checked.groupBy("cinema_id")
              .agg(F.count(F.lit(1)).alias("sales"),
                   F.count(F.when(F.col("__loads") > 1, 1)).alias("corrected_sales"),

@@ -48,12 +48,13 @@ def write_snapshot(
     table_dir: str,
     parts: dict[str, DataFrame],
     meta: dict[str, object] | None = None,
+    partition_by: str | None = None,
 ) -> str:
-    """Write ``parts`` as a new version of ``table_dir`` and commit it."""
+    """Write ``parts``, in folders by ``partition_by`` if given, as a new version of ``table_dir`` and commit it."""
     version = _new_version()
     base = f"{table_dir}/{version}"
     for name, frame in parts.items():
-        frame.write.mode("errorifexists").parquet(f"{base}/{name}")
+        frame.write.mode("errorifexists").parquet(f"{base}/{name}", partitionBy=partition_by)
     fields = {"version": version, "parts": ",".join(sorted(parts))}
     for key, value in (meta or {}).items():
         fields[key] = value
@@ -63,11 +64,14 @@ def write_snapshot(
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, part: str,
-                  version: str | None = None) -> DataFrame:
-    """Read one part of a version (the current one by default)."""
+                  version: str | None = None, schema: str | None = None) -> DataFrame:
+    """Read one part of a version (the current one by default).
+
+    A part written in folders needs its ``schema`` where it may be empty."""
     if version is None:
         commit = current_commit(spark, table_dir)
         if commit is None:
             raise FileNotFoundError(f"no committed version under {table_dir}")
         version = commit["version"]
-    return spark.read.parquet(f"{table_dir}/{version}/{part}")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{table_dir}/{version}/{part}")

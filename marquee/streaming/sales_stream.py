@@ -61,7 +61,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, cinemas: Data
     done = committed_epoch(spark, state_dir)
     if epoch <= done:
         return
-    incoming = S.latest_versions(batch.select(*S.RAW_COLUMNS)).persist()
+    incoming = S.latest_versions(S.settlements(batch)).persist()
     keys = incoming.select("sale_id")
     log = _log(spark, state_dir, epoch)
     if log is not None:

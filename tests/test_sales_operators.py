@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import sales as S
 from marquee.plans import sales_jobs
-from marquee.sources.snapshots import current_commit, read_snapshot
+from marquee.sources.snapshots import current_commit
 from marquee.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2024, 1, 1, 22, 0)
@@ -56,21 +56,36 @@ def test_merge_equals_full_ingest_and_is_idempotent(spark, cinemas, scratch):
              sale(3, typ="Child", at=later), sale(4, at=later), sale(4, at=later)]
     sales_jobs.store_ingest(spark, frame(spark, base), cinemas, scratch)
     sales_jobs.merge_into_store(spark, scratch, frame(spark, batch), cinemas)
-    first = sorted(read_snapshot(spark, scratch, "clean").collect())
-    sales_jobs.merge_into_store(spark, scratch, frame(spark, batch), cinemas)
-    second = sorted(read_snapshot(spark, scratch, "clean").collect())
+    first = sorted(sales_jobs.stored_sales(spark, scratch).collect())
+    version = current_commit(spark, scratch)["version"]
+    assert sales_jobs.merge_into_store(spark, scratch, frame(spark, batch), cinemas) is None
+    assert current_commit(spark, scratch)["version"] == version
+    second = sorted(sales_jobs.stored_sales(spark, scratch).collect())
     full, _ = S.ingest(frame(spark, base + batch), cinemas)
     assert first == second == sorted(full.collect())
-    assert {r["sale_id"] for r in read_snapshot(spark, scratch, "quarantine").collect()} == {2}
+    assert {r["sale_id"] for r in sales_jobs.stored_rejects(spark, scratch).collect()} == {2}
 
 
 def test_uncommitted_version_stays_invisible(spark, cinemas, scratch):
     sales_jobs.store_ingest(spark, frame(spark, [sale(1)]), cinemas, scratch)
     before = current_commit(spark, scratch)["version"]
     # a version folder without its commit row, as a stopped run leaves it
-    frame(spark, [sale(2)]).write.parquet(f"{scratch}/99999999999999999999-deadbeef/clean")
+    frame(spark, [sale(2)]).write.parquet(f"{scratch}/99999999999999999999-deadbeef/sales/part=clean")
     assert current_commit(spark, scratch)["version"] == before
-    assert [r["sale_id"] for r in read_snapshot(spark, scratch, "clean").collect()] == [1]
+    assert [r["sale_id"] for r in sales_jobs.stored_sales(spark, scratch).collect()] == [1]
+
+
+def test_cleaning_aggregates_by_hash(spark, cinemas):
+    clean, _ = S.ingest(frame(spark, [sale(1)]), cinemas)
+    plan = S.daily_totals(clean)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_empty_settlements_make_an_empty_store(spark, cinemas, scratch):
+    sales_jobs.store_ingest(spark, frame(spark, []), cinemas, scratch)
+    assert sales_jobs.stored_sales(spark, scratch).count() == 0
+    sales_jobs.merge_into_store(spark, scratch, frame(spark, [sale(1)]), cinemas)
+    assert [r["sale_id"] for r in sales_jobs.stored_sales(spark, scratch).collect()] == [1]
 
 
 def test_daily_totals_keep_refunds_and_non_positive_days(spark, cinemas):
