@@ -134,8 +134,11 @@ def train_field(slots: np.ndarray, codes: np.ndarray, place: np.ndarray, filled:
 
 
 def measures(words: Words, tags: np.ndarray) -> np.ndarray:
-    """What a document's score is made of: expected toxic words, their share, and the surest one."""
-    total = np.bincount(words.row, tags, words.rows)
+    """What a document's score is made of: expected toxic words, their share, and the surest one.
+
+    Only words likelier toxic than not add up, or the slight doubts of a very long text would.
+    """
+    total = np.bincount(words.row, np.where(tags > 0.5, tags, 0.0), words.rows)
     surest = np.zeros(words.rows)
     np.maximum.at(surest, words.row, tags)
     return np.stack([np.ones(words.rows), np.log1p(total), surest, np.sqrt(total / np.maximum(words.per_row(), 1))], axis=1)
