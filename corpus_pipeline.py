@@ -6,11 +6,16 @@ for the last, which returns their tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import contamination, language, lines, pieces, queries, simhash
-from marquee.session import new_run_dir
+from marquee.session import checkpointed, new_run_dir
+
+
+def document_key() -> Column:
+    """Tells documents apart where ids are missing or repeat; those without an id sort last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,16 +31,24 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_DISTANCE)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near copies, keep the document with the smallest id.
+
+    A document without an id stays only if no other of its group has one. A row
+    that repeats stays once.
+    """
+    groups = simhash.near_duplicates(docs.select(document_key().alias("key"), "text"), queries.SIMHASH_SHINGLE_WORDS,
+                                     queries.SIMHASH_DISTANCE, key="key")
+    first = checkpointed(groups.where(F.col("key") == F.col("component_id")).groupBy("key").count())
+    single, repeated = first.where("count = 1"), first.where("count > 1")
+    return (docs.join(single, document_key() == single["key"], "left_semi").unionByName(
+        docs.join(repeated, document_key() == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = contamination.contained_items(docs, queries.read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, whether they have an id or not."""
+    leaks = contamination.contained_items(docs.select(document_key().alias("key"), "text"), queries.read(spark, sf_dir, "benchmark"),
+                                          doc_key="key").select("key").distinct()
+    return docs.join(leaks, document_key() == leaks["key"], "left_anti")
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
