@@ -44,6 +44,13 @@ class ModelStore:
                 "n_rows": int(counts["n_rows"]), "spec": json.dumps(spec, default=str)}
         return write_snapshot(self.spark, self._dir(name), frames, meta)
 
+    def metrics(self, name: str) -> DataFrame:
+        """The error metrics saved with the current model of ``name``."""
+        commit = current_commit(self.spark, self._dir(name))
+        if commit is None or "metrics" not in commit["parts"].split(","):
+            raise KeyError(f"no metrics stored for a model named {name!r}")
+        return read_snapshot(self.spark, self._dir(name), "metrics", commit["version"])
+
     def load(self, name: str):
         """Reload the current model of ``name``."""
         d = self._dir(name)

@@ -100,6 +100,16 @@ def test_reloaded_model_predicts_the_same(spark, series_df, scratch):
     assert store.listing().count() == 1
 
 
+def test_metrics_come_back_with_their_model(spark, series_df, scratch):
+    store, model = ModelStore(spark, scratch), fit_seasonal_mean(series_df, ["key"])
+    store.save("m", model, extra={"metrics": spark.createDataFrame([(1, 0.25)], "fold int, mape double")})
+    assert [tuple(r) for r in store.metrics("m").collect()] == [(1, 0.25)]
+    store.save("m", model)
+    for name in ("m", "other"):
+        with pytest.raises(KeyError):
+            store.metrics(name)
+
+
 FEATURES = dict(numeric=["day_of_week", "is_school_holiday_week", "day_of_year"], categorical=["day_name"])
 
 
