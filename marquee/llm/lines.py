@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.simhash import near_duplicates
 from marquee.session import checkpointed
 
 #: Relative error within which an estimate is replaced by an exact count.
 MARGIN = 0.1
+#: Words of a shingle, and differing bits of fingerprints, by which documents count as copies.
+SHINGLE_WORDS, COPY_DISTANCE = 4, 4
 
 
 def _identity(text) -> F.Column:
@@ -16,28 +19,25 @@ def _identity(text) -> F.Column:
     return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
 
 
-def shared_lines(occurrences: DataFrame, min_sites: int, alone: float = 0.7) -> DataFrame:
+def shared_lines(occurrences: DataFrame, groups: DataFrame, min_sites: int) -> DataFrame:
     """``line`` of those seen on ``min_sites`` sites or more, apart from copied documents.
 
-    ``occurrences`` has line, site, before, after and body (identities of the
-    neighbouring lines and of the whole text). HyperLogLog sketches per line
-    merge by aggregation; an estimate within ``MARGIN`` of the threshold gives way
-    to an exact distinct count. Copies of a document repeat its lines in the same
-    surroundings: a line is boilerplate only if the distinct lines before it, or
-    those after it, are about as many as the threshold, and at least a share
-    ``alone`` of the distinct texts that hold it.
+    ``occurrences`` has line, site and body (identity of the whole text); ``groups`` has
+    body and group, which near copies of a document share. HyperLogLog sketches per
+    line merge by aggregation; an estimate within ``MARGIN`` of the threshold gives way
+    to an exact distinct count. Copies of a document repeat its lines on many sites, so
+    a line must also stand in ``min_sites`` documents that are no copies of each other.
     """
     often = occurrences.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
     known = occurrences.join(often, "line", "left_semi")
-    sketches = known.groupBy("line").agg(*(
-        F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12))).alias(c) for c in ("site", "before", "after", "body")))
-    least = min_sites * (1 - MARGIN)
-    spread = checkpointed(sketches.where(
-        (F.col("site") >= least) & (F.greatest("before", "after") >= F.greatest(F.lit(least), alone * F.col("body")))))
+    sketches = known.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("site"))
+    spread = checkpointed(sketches.where(F.col("site") >= min_sites * (1 - MARGIN)))
     near = spread.where(F.col("site") <= min_sites * (1 + MARGIN)).select("line")
     exact = (known.join(near, "line", "left_semi").select("line", "site").distinct()
              .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.where(F.col("site") > min_sites * (1 + MARGIN)).select("line").unionByName(exact.select("line"))
+    wide = checkpointed(spread.where(F.col("site") > min_sites * (1 + MARGIN)).select("line").unionByName(exact.select("line")))
+    return (occurrences.join(wide, "line", "left_semi").select("line", "body").distinct().join(groups, "body")
+            .select("line", "group").distinct().groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
 
 
 def remove_boilerplate(df: DataFrame, min_sites: int, text: str = "text", site: str = "source") -> DataFrame:
@@ -45,21 +45,22 @@ def remove_boilerplate(df: DataFrame, min_sites: int, text: str = "text", site:
 
     Lines are compared without their outer blanks; blank lines stay. All columns
     and rows are kept, in ``df``'s order of columns. A null text stays null, a null
-    site is no site, and a text made of boilerplate alone becomes empty.
+    site is no site, and a text made of boilerplate alone becomes empty. Near copies
+    of a document, by their SimHash fingerprints, count as one document.
     """
     columns = df.columns
     at_text, at_site = (f"c{columns.index(c)}" for c in (text, site))
     rows = df.toDF(*(f"c{i}" for i in range(len(columns)))).withColumn("body", _identity(F.col(at_text)))
     lines = F.transform(F.split(at_text, "\n"), lambda x: F.trim(x))
-    # xxhash64 gives plain columns their sketches; a missing neighbour is one value.
     cut = (rows.where(F.col(at_text).isNotNull())
            .select(F.col(at_site).cast("string").alias("site"), "body", F.transform(lines, lambda x: F.when(x != "", _identity(x))).alias("ids"))
-           .select("site", "body", "ids", F.posexplode("ids").alias("at", "line"))
+           .select("site", "body", F.posexplode("ids").alias("at", "line"))
            .where(F.col("line").isNotNull())
-           .select("line", "site", "at", "body",
-                   F.coalesce(F.expr("get(ids, at - 1).h1"), F.lit(0)).alias("before"),
-                   F.coalesce(F.expr("get(ids, at + 1).h1"), F.lit(0)).alias("after")))
-    shared = checkpointed(shared_lines(cut.select("line", "site", "before", "after", F.col("body.h1").alias("body")), min_sites))
+           .select("line", "site", "at", "body"))
+    copies = near_duplicates(rows.where(F.col(at_text).isNotNull()).select(F.col("body.h1").alias("body"), F.col(at_text).alias("text")),
+                             SHINGLE_WORDS, COPY_DISTANCE, key="body")
+    groups = copies.select("body", F.col("component_id").alias("group")).distinct()
+    shared = checkpointed(shared_lines(cut.select("line", "site", F.col("body.h1").alias("body")), groups, min_sites))
     drop = (cut.select("line", "at", "body").join(shared, "line", "left_semi")
             .groupBy("body").agg(F.collect_set("at").alias("drop")))
     kept = F.array_join(F.filter(F.split(at_text, "\n"), lambda x, i: ~F.array_contains("drop", i)), "\n")

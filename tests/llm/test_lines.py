@@ -15,6 +15,16 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert at_limit[20] == "other 0\nend 0" and at_limit[40] == rows[15][1]
 
 
+def test_whole_footers_go_and_changed_copies_stay(spark):
+    """Made-up pages of 12 sites with a footer of three lines below a blank one, and an article with a new date on each site."""
+    footer = "\n\nAbout us\nTerms of use\nAll rights reserved"
+    article = "\n".join(" ".join(f"word{i}x{j}" for j in range(12)) for i in range(60))
+    rows = [(i, " ".join(f"own{i}n{j}" for j in range(30)) + footer, f"s{i % 12}") for i in range(36)]
+    rows += [(100 + i, f"{article}\nprinted on day {i}", f"s{i}") for i in range(12)]
+    found = {r["doc_id"]: r["text"] for r in lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string"), 10).collect()}
+    assert found == {k: t.replace(footer, "\n") for k, t, _ in rows}
+
+
 def test_odd_rows(odd, empty):
     found = lines.remove_boilerplate(odd, 3)
     assert found.columns == odd.columns and found.exceptAll(odd).count() == 0 and found.count() == odd.count()
