@@ -1,10 +1,9 @@
-"""Log-probability of texts under a bigram model held in a log-frequency Bloom filter.
+"""Log-probability of texts under a bigram model.
 
-Word counts are exact: each block of documents keeps its distinct words, their
-counts are summed by word across blocks, and the sums return to the blocks. Pair
-counts are quantised to powers of two. A pair that occurs 2^q times or more enters a
-Bloom filter once for each level up to q; its count is read back by probing level
-after level until one is missing. The filter has a fixed size and is broadcast.
+Counts of words and of pairs of words are exact: each block of documents keeps its
+distinct words and pairs, their counts are summed across blocks in groups by hash,
+and the sums return to the blocks. Pair counts return as levels, powers of two, of
+one byte each. No task and no broadcast holds the pairs of all texts.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from pyspark.sql import functions as F
 from marquee.llm.words import blocks, distinct, mix, split_words
 from marquee.session import new_run_dir
 
-FILTER_BITS = 1 << 28
-PROBES = 3
 BLOCK_TEXT = 6_000_000
 #: Distinct words of blocks, and pairs of words, that one task sums.
 GROUP_ENTRIES = 2_000_000
@@ -99,70 +96,56 @@ def _pairs(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def _packed(counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Counts as one byte each, and those of 255 or more in full."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.int64).tobytes()
+
+
+def _unpacked(small: pa.ChunkedArray, large: pa.ChunkedArray) -> np.ndarray:
+    counts = np.frombuffer(b"".join(small.to_pylist()), np.uint8).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(b"".join(large.to_pylist()), np.int64)
+    return counts
+
+
 def _pair_rows(segments: int):
-    """A block's training pairs by segment of the filter: 32 bits of each, those seen once apart."""
+    """A block's distinct pairs by segment: 32 bits of each, and its counts in learned and in tuning texts."""
     shift = np.uint64(64 - segments.bit_length() + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, codes, sizes, use in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs = _pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32))
-                pairs, count = np.unique(pairs[np.repeat(np.array(use, bool), sizes)], return_counts=True)
-                cuts = np.searchsorted(pairs, np.arange(1, segments, dtype=np.uint64) << shift) if segments > 1 else []
-                once, often, counts = [], [], []
-                for p, c in zip(np.split(pairs.astype(np.uint32), cuts), np.split(count, cuts)):
-                    once.append(p[c == 1].tobytes())
-                    often.append(p[c > 1].tobytes())
-                    counts.append(c[c > 1].astype(np.int64).tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(segments)), *map(pa.array, (once, often, counts))],
-                                                 ["segment", "once", "often", "counts"])
+            for block, hashes, codes, sizes, learns, tunes in zip(*(c.to_pylist() for c in batch.columns)):
+                pairs, number = np.unique(_pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32)), return_inverse=True)
+                learned, tuned = (np.bincount(number[np.repeat(np.array(use, bool), sizes)], minlength=len(pairs)) for use in (learns, tunes))
+                cuts = np.searchsorted(pairs, np.arange(1, segments, dtype=np.uint64) << shift)
+                edges = np.concatenate([[0], cuts, [len(pairs)]])
+                filled = np.flatnonzero(np.diff(edges))
+                parts = [slice(edges[i], edges[i + 1]) for i in filled]
+                columns = zip(*((pairs[p].astype(np.uint32).tobytes(), *_packed(learned[p]), *_packed(tuned[p])) for p in parts))
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(filled), pa.int64()), pa.array(filled), *map(pa.array, columns)],
+                                                 ["block", "part", "pairs", "learned", "learned_large", "tuned", "tuned_large"])
     return run
 
 
-def _positions(pair: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
-    """Places in a segment of ``bits`` bits that stand for a pair at a level."""
-    h = mix(pair.astype(np.uint64) + (np.uint64(level) << np.uint64(40)))
-    for k in range(PROBES):
-        yield (h >> np.uint64(21 * k)) % np.uint64(bits)
-
-
-def _fill(bits: int):
-    def run(table: pa.Table) -> pa.Table:
-        once, often, counts = (np.frombuffer(b"".join(table[c].to_pylist()), kind)
-                               for c, kind in (("once", np.uint32), ("often", np.uint32), ("counts", np.int64)))
-        pair, code = np.unique(np.concatenate([once, often]), return_inverse=True)
-        total = np.bincount(code, np.concatenate([np.ones(len(once)), counts]), len(pair)) if len(pair) else np.zeros(0)
-        field, level = np.zeros(bits, bool), 1
-        while len(pair := pair[total >= 2**level]):
-            total = total[total >= 2**level]
-            for at in _positions(pair, level, bits):
-                field[at.astype(np.int64)] = True
-            level += 1
-        return pa.table({"segment": table["segment"][:1], "bits": [np.packbits(field, bitorder="little").tobytes()]})
-    return run
+def _level(counts: np.ndarray) -> np.ndarray:
+    """0 for a count below 2, else floor(log2 count)."""
+    return np.maximum(np.frexp(counts)[1] - 1, 0).astype(np.uint8)
 
 
-def _levels(field: np.ndarray, segments: int, pairs: np.ndarray) -> np.ndarray:
-    """Quantised count of each pair: the last level found without a gap, 0 if none."""
-    bits, found = len(field) * 8 // segments, np.zeros(len(pairs), np.int64)
-    shift = np.uint64(64 - segments.bit_length() + 1)
-    base = (pairs >> shift if segments > 1 else pairs * np.uint64(0)) * np.uint64(bits)
-    short, alive, level = pairs.astype(np.uint32), np.arange(len(pairs)), 1
-    while len(alive):
-        held = np.ones(len(alive), bool)
-        for at in _positions(short[alive], level, bits):
-            place = base[alive] + at
-            held &= (field[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        alive = alive[held]
-        found[alive] = level
-        level += 1
-    return found
-
-
-def _score(groups: int, kinds: int, tokens: int, segments: int, shared):
-    """Per text: tokens, known tokens, the score by word counts alone, and the score under each weight."""
+def _sum_pairs(table: pa.Table) -> pa.Table:
+    """Level of each pair for every block that has it; the tuning texts' own pairs do not count."""
+    _, codes = distinct(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint32))
+    learned, tuned = (np.bincount(codes, _unpacked(table[c], table[f"{c}_large"])) for c in ("learned", "tuned"))
+    cuts = np.cumsum([len(p) // 4 for p in table["pairs"].to_pylist()])[:-1]
+    trial, final = ([x.tobytes() for x in np.split(_level(total)[codes], cuts)] for total in (learned, learned))
+    return pa.table({"block": table["block"], "part": table["part"], "trial": trial, "final": final})
+
+
+def _score(groups: int, kinds: int, tokens: int):
+    """Per text: tokens, known tokens, the score by word counts alone, and the score under each weight.
+
+    Texts for tuning also get scores by the pairs of the other texts alone.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.array(WEIGHTS)
         for batch in batches:
             kind = batch.schema.field("keys").type.value_type
             for row in batch.to_pylist():
@@ -177,35 +160,36 @@ def _score(groups: int, kinds: int, tokens: int, segments: int, shared):
                 before[1:], before[0] = word[:-1], count[codes[-1]]
                 chance = (word + 1) / (tokens + kinds + 1)
                 base = np.bincount(text, np.log10(chance), n)
-                # A pair is in the filter only if both of its words occur twice or more.
-                open_to_pairs = np.flatnonzero((word > 1) & (before > 1))
-                level = np.zeros(len(codes), np.int64)
-                level[open_to_pairs] = _levels(shared.value, segments, _pairs(hashes, codes)[open_to_pairs])
-                paired = np.flatnonzero(level)
-                follows = np.minimum(2.0 ** level[paired], np.minimum(word, before)[paired]) / before[paired]
-                alone = np.bincount(text[(before > 0) & (level == 0)], minlength=n)
-                scores = []
-                for weight in weights:
-                    gain = np.log10((1 - weight) + weight * follows / chance[paired])
-                    scores.append(base + alone * np.log10(1 - weight) + np.bincount(text[paired], gain, n))
+                _, number = np.unique(_pairs(hashes, codes), return_inverse=True)
+                pairs = sorted(row["pairs"], key=lambda t: t["part"])
+
+                def weighted(kind: str, use: np.ndarray) -> np.ndarray:
+                    level = np.frombuffer(b"".join(t[kind] for t in pairs), np.uint8)[number]
+                    paired = np.flatnonzero(use & (level > 0))
+                    follows = np.minimum(2.0 ** level[paired], np.minimum(word, before)[paired]) / before[paired]
+                    alone = np.bincount(text[use & (before > 0) & (level == 0)], minlength=n)
+                    return np.stack([base + alone * np.log10(1 - weight) + np.bincount(
+                        text[paired], np.log10((1 - weight) + weight * follows / chance[paired]), n) for weight in WEIGHTS], axis=1)
+
+                tune = np.array(row["tune"], bool)
+                trials = weighted("trial", tune[text]).tolist() if tune.any() else [None] * n
                 yield pa.RecordBatch.from_pydict({
                     "key": pa.array(row["keys"], kind), "tune": row["tune"], "n_tokens": sizes,
                     "n_known": np.bincount(text[word > 0], minlength=n), "base_score": base,
-                    "scores": np.stack(scores, axis=1).tolist()})
+                    "scores": weighted("final", np.ones(len(text), bool)).tolist(),
+                    "trials": pa.array([t if used else None for t, used in zip(trials, tune)], pa.list_(pa.float64()))})
     return run
 
 
-def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_id", text: str = "text",
-                    filter_bits: int = FILTER_BITS) -> DataFrame:
+def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row of ``df`` with word and pair counts of the rows that ``learn`` marks.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end
     for each text; a null text has the end alone. Returns ``key``, ``n_tokens``,
     ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (log10 with word
     counts plus one) and ``score`` (log10 with pairs). Rows that ``tune`` marks among the
-    learned ones give word counts but no pairs; they decide how much weight pairs get,
-    and without such rows pairs get none. The filter's error grows with the number of
-    repeated pairs: a larger ``filter_bits``, a power of two, holds more.
+    learned ones decide how much weight pairs get: they are scored by the pairs of the
+    others alone. Without such rows pairs get no weight.
     """
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                      F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(tune, F.lit(False)).alias("tune"))
@@ -221,22 +205,18 @@ def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_
                      "word-counts")
     kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
-    segments = min(1 << max(5, (all_tokens // GROUP_ENTRIES).bit_length()), filter_bits >> 10)
-    bits = filter_bits // segments
-    filled = (held.select("hashes", "codes", "sizes", "pairs")
-              .mapInArrow(_pair_rows(segments), "segment bigint, once binary, often binary, counts binary")
-              .groupBy("segment").applyInArrow(_fill(bits), "segment bigint, bits binary").toArrow())
-    field = np.zeros((segments, bits // 8), np.uint8)
-    for segment, held_bits in zip(filled["segment"].to_pylist(), filled["bits"]):
-        field[segment] = np.frombuffer(held_bits.as_buffer(), np.uint8)
-    shared = df.sparkSession.sparkContext.broadcast(field.ravel())
-
+    segments = 1 << max(5, (all_tokens // GROUP_ENTRIES).bit_length())
+    levels = (held.select("block", "hashes", "codes", "sizes", "pairs", "tune")
+              .mapInArrow(_pair_rows(segments), ("block bigint, part bigint, pairs binary, learned binary, learned_large binary, "
+                                                 "tuned binary, tuned_large binary"))
+              .groupBy("part").applyInArrow(_sum_pairs, "block bigint, part bigint, trial binary, final binary")
+              .groupBy("block").agg(F.collect_list(F.struct("part", "trial", "final")).alias("pairs")))
     parts = totals.groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias("parts"))
-    scored = _stored(held.select("block", "keys", "tune", "sizes", "codes", "hashes").join(parts, "block")
-                     .mapInArrow(_score(groups, kinds, tokens, segments, shared), (
-                         f"key {kind}, tune boolean, n_tokens bigint, n_known bigint, base_score double, scores array<double>")),
+    scored = _stored(held.select("block", "keys", "tune", "sizes", "codes", "hashes").join(parts, "block").join(levels, "block")
+                     .mapInArrow(_score(groups, kinds, tokens), (
+                         f"key {kind}, tune boolean, n_tokens bigint, n_known bigint, base_score double, scores array<double>, trials array<double>")),
                      "scores")
-    sums = scored.where("tune").agg(*(F.sum(F.get("scores", F.lit(i))).alias(f"w{i}") for i in range(len(WEIGHTS)))).first()
+    sums = scored.where("tune").agg(*(F.sum(F.get("trials", F.lit(i))).alias(f"w{i}") for i in range(len(WEIGHTS)))).first()
     best = max(range(len(WEIGHTS)), key=lambda i: sums[i]) if sums[0] is not None else 0
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          "base_score", F.get("scores", F.lit(best)).alias("score"))

@@ -34,7 +34,7 @@ def test_counts_match_and_pairs_help(spark, monkeypatch):
             at = (at * 7 + rng.randint(0, 1)) % 60
         rows.append((i, " ".join(words)))
     df = spark.createDataFrame(rows, "doc_id int, text string").repartition(4)
-    found = likelihood.log_probability(df, F.col("doc_id") % 5 != 2, F.col("doc_id") % 5 == 3, filter_bits=1 << 20).collect()
+    found = likelihood.log_probability(df, F.col("doc_id") % 5 != 2, F.col("doc_id") % 5 == 3).collect()
     check(rows, found, lambda k: math.fmod(k, 5) != 2)
     held = [r for r in found if r["doc_id"] % 5 == 2 and r["doc_id"] > 0]
     assert sum(r["score"] for r in held) > 0.85 * sum(r["base_score"] for r in held)
@@ -42,6 +42,6 @@ def test_counts_match_and_pairs_help(spark, monkeypatch):
 
 
 def test_odd_rows(odd, empty):
-    found = likelihood.log_probability(odd, F.col("lang") == "en", F.lit(False), filter_bits=1 << 20).collect()
+    found = likelihood.log_probability(odd, F.col("lang") == "en", F.lit(False)).collect()
     assert len(found) == odd.count() and all(r["score"] == r["base_score"] for r in found)
-    assert likelihood.log_probability(empty, F.lit(True), F.lit(True), filter_bits=1 << 20).count() == 0
+    assert likelihood.log_probability(empty, F.lit(True), F.lit(True)).count() == 0
