@@ -127,16 +127,16 @@ def _pair_rows(segments: int):
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    """0 for a count below 2, else floor(log2 count)."""
-    return np.maximum(np.frexp(counts)[1] - 1, 0).astype(np.uint8)
+    """0 for a count of 0, else 1 + floor(log2 count)."""
+    return np.frexp(counts)[1].astype(np.uint8)
 
 
 def _sum_pairs(table: pa.Table) -> pa.Table:
-    """Level of each pair for every block that has it; the tuning texts' own pairs do not count."""
+    """Level of each pair for every block that has it, without and with the tuning texts."""
     _, codes = distinct(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint32))
     learned, tuned = (np.bincount(codes, _unpacked(table[c], table[f"{c}_large"])) for c in ("learned", "tuned"))
     cuts = np.cumsum([len(p) // 4 for p in table["pairs"].to_pylist()])[:-1]
-    trial, final = ([x.tobytes() for x in np.split(_level(total)[codes], cuts)] for total in (learned, learned))
+    trial, final = ([x.tobytes() for x in np.split(_level(total)[codes], cuts)] for total in (learned, learned + tuned))
     return pa.table({"block": table["block"], "part": table["part"], "trial": trial, "final": final})
 
 
@@ -166,7 +166,7 @@ def _score(groups: int, kinds: int, tokens: int):
                 def weighted(kind: str, use: np.ndarray) -> np.ndarray:
                     level = np.frombuffer(b"".join(t[kind] for t in pairs), np.uint8)[number]
                     paired = np.flatnonzero(use & (level > 0))
-                    follows = np.minimum(2.0 ** level[paired], np.minimum(word, before)[paired]) / before[paired]
+                    follows = np.minimum(2.0 ** (level[paired] - 1.0), np.minimum(word, before)[paired]) / before[paired]
                     alone = np.bincount(text[use & (before > 0) & (level == 0)], minlength=n)
                     return np.stack([base + alone * np.log10(1 - weight) + np.bincount(
                         text[paired], np.log10((1 - weight) + weight * follows / chance[paired]), n) for weight in WEIGHTS], axis=1)
@@ -189,7 +189,8 @@ def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_
     ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (log10 with word
     counts plus one) and ``score`` (log10 with pairs). Rows that ``tune`` marks among the
     learned ones decide how much weight pairs get: they are scored by the pairs of the
-    others alone. Without such rows pairs get no weight.
+    others for that, and their own pairs count in ``score``. Without such rows pairs get
+    no weight.
     """
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                      F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(tune, F.lit(False)).alias("tune"))

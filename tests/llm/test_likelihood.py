@@ -41,6 +41,36 @@ def test_counts_match_and_pairs_help(spark, monkeypatch):
     assert all(r["score"] < 0 for r in found)
 
 
+def plain_scores(rows, counted, scored):
+    """Sum of scores and scores by key under each weight, with pairs of the texts in ``counted``."""
+    word = Counter(t for key, text in rows if key % 5 != 2 for t in tokens(text))
+    pair = Counter(p for key, text in rows if counted(key) for p in zip([None, *tokens(text)], tokens(text)))
+    size, found = sum(word.values()) + len(word) + 1, []
+    for weight in likelihood.WEIGHTS:
+        found.append({})
+        for key, text in rows:
+            if scored(key):
+                total = 0.0
+                for a, b in zip([None, *tokens(text)], tokens(text)):
+                    chance = (word[b] + 1) / size
+                    level = 2 ** (pair[a, b].bit_length() - 1) if pair[a, b] else 0
+                    total += math.log10((1 - weight) * chance + weight * level / word[a] if word[a] else chance)
+                found[-1][key] = total
+    return found
+
+
+def test_all_pairs_count(spark):
+    """Made-up texts: many pairs occur once, and some only in the texts for tuning."""
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{(7 * k + i % 11) % 90} v{rng.randrange(40)}" for k in range(rng.randint(5, 40)))) for i in range(150)]
+    df = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    found = {r["doc_id"]: r["score"] for r in likelihood.log_probability(df, F.col("doc_id") % 5 != 2, F.col("doc_id") % 5 == 3).collect()}
+    trials = plain_scores(rows, lambda k: k % 5 not in (2, 3), lambda k: k % 5 == 3)
+    best = max(range(len(trials)), key=lambda i: sum(trials[i].values()))
+    assert best > 0
+    assert found == pytest.approx(plain_scores(rows, lambda k: k % 5 != 2, lambda k: True)[best])
+
+
 def test_odd_rows(odd, empty):
     found = likelihood.log_probability(odd, F.col("lang") == "en", F.lit(False)).collect()
     assert len(found) == odd.count() and all(r["score"] == r["base_score"] for r in found)
