@@ -19,8 +19,13 @@ def document_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, which have no language."""
+    """Drop documents without letters, which have no language.
+
+    Where no document names its language, nothing can be learned, and all documents with letters stay.
+    """
     model = language.learn(docs, queries.vocabulary())
+    if not model.languages:
+        return docs.where(language.has_letters())
     return docs.where(language.prediction(model)["lang_pred"] != language.UNDETERMINED)
 
 

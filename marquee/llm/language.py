@@ -122,6 +122,10 @@ def _letters(text: str) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}]+", " "))
 
 
+def has_letters(text: str = "text") -> F.Column:
+    return _letters(text) != ""
+
+
 def learn(df: DataFrame, vocabulary: bytes, text: str = "text", language: str = "lang",
           sample_rows: int = 2000, sample_words: int = 20_000, passes: int = 4) -> Model:
     """Fit the languages of ``df`` on a bounded sample of its labelled rows.

@@ -14,6 +14,12 @@ def kept(df):
     return sorted((r["doc_id"] or 0, r["text"]) for r in df.collect())
 
 
+def test_texts_stay_where_no_language_is_named(spark, monkeypatch, vocabulary):
+    monkeypatch.setattr(corpus_pipeline.queries, "vocabulary", lambda: vocabulary)
+    docs = rows_of(spark, [(1, PROSE), (2, "12 - 34"), (3, None), (4, ""), (5, "日本語")]).selectExpr("* EXCEPT (lang)", "CAST(NULL AS string) AS lang")
+    assert kept(corpus_pipeline.keep_known_languages(spark, docs, "")) == [(1, PROSE), (5, "日本語")]
+
+
 def test_one_of_each_group_stays(spark):
     docs = rows_of(spark, [(3, PROSE), (2, PROSE), (2, PROSE), (None, PROSE), (None, ITEM), (None, ITEM), (5, "honey"), (6, "apples"), (7, ""), (8, None)])
     found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
