@@ -1,7 +1,7 @@
 """Licence notices in texts: fixed phrases, and blocks that resemble a notice.
 
 Resemblance is an exact set-similarity join. A block of text matches a notice when
-it holds a given share of the notice's distinct words. Words are ordered from rare
+it holds a given share of the notice's distinct words, and all that name the licence. Words are ordered from rare
 to frequent over the whole corpus; if block and notice share enough words, their
 rarest ones, the prefixes, must meet. Length and positional filters drop pairs that
 cannot reach the share, and the rest are verified. Everything runs on DataFrame
@@ -33,6 +33,9 @@ NOTICES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+#: Words that tell one licence from another: a block must hold all of these that its notice has.
+NAMES = frozenset(("apache", "mit", "gnu", "mozilla", "creative", "commons", "attribution", "cc", "by", "nc"))
+
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BLOCK_END = r"(?<=[.!?;])\s+|\n\s*\n"
 
@@ -79,8 +82,9 @@ def similar_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
         order = sorted(rank[w] for w in words)
         need = ceil(containment * len(order) - 1e-9)
         least[number] = need
-        index += [(r, at, number, label, len(order), need, order) for at, r in enumerate(order[: len(order) - need + 1])]
-    entries = _table(texts.sparkSession, index, "word, at, notice, label, size, need, ranks")
+        names = F.array(*(F.lit(rank[w]) for w in words if w in NAMES)).cast("array<int>")
+        index += [(r, at, number, label, len(order), need, order, names) for at, r in enumerate(order[: len(order) - need + 1])]
+    entries = _table(texts.sparkSession, index, "word, at, notice, label, size, need, ranks, names")
 
     rare = sorted({row[0] for row in index})
     by_rank = sorted(rank, key=rank.get)
@@ -97,7 +101,8 @@ def similar_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
              .where(F.least(F.size("held") - F.col("place"), F.col("size") - F.col("at")) >= F.col("need"))
              .dropDuplicates(["h1", "h2", "block", "notice"]))
     common = F.size(F.array_intersect("held", "ranks"))
-    return pairs.where(common >= F.col("need")).select("h1", "h2", "label", (common / F.col("size")).alias("share"))
+    named = F.size(F.array_except("names", "held")) == 0
+    return pairs.where((common >= F.col("need")) & named).select("h1", "h2", "label", (common / F.col("size")).alias("share"))
 
 
 def scan(df: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, containment: float = 0.8,

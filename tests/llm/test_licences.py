@@ -23,12 +23,20 @@ def plain(text, share=0.8):
         for label, notice in licences.NOTICES:
             want = set(words(notice))
             part = len(want & set(words(block))) / len(want)
-            if part >= share:
+            if part >= share and want & licences.NAMES <= set(words(block)):
                 found[label] = max(part, found.get(label, 0))
     return (len(w), len(places), min(places, default=None), max(places, default=None), ",".join(base), ",".join(sorted(found)),
             round(max(found.values(), default=0.0), 9))
 
 
+def test_other_licences_do_not_match_short_notices(spark):
+    texts = {"Released under the BSD License": "", "Released under the MIT License": "mit", "Licensed under CC BY 4.0": "cc-by",
+             "Licensed under CC BY-SA 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+             "Licensed under the Mozilla License, Version 2.0": ""}
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r["labels"] for r in licences.scan(df).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_matches_brute_force(spark, odd, empty):
     """Made-up texts that hold notices whole, shortened or mixed with other words."""
     rng = random.Random(4)
