@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, licences, likelihood, lines, neighbours, passages, pieces, simhash, toxicity
+from marquee.llm import contamination, language, licences, likelihood, lines, neighbours, passages, pieces, quality, simhash, toxicity
 
 #: Sites that must share a line before it counts as boilerplate.
 BOILERPLATE_SITES = 10
@@ -91,3 +91,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share."""
     return passages.repeated_passages(read(spark, sf_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of each document, and whether it is worth keeping."""
+    return quality.assess(read(spark, sf_dir, "documents"))

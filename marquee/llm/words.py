@@ -18,6 +18,7 @@ BLOCK_BYTES = 2_000_000
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+NEWLINE = np.arange(256) == 10
 #: Everything but ASCII letters, ASCII digits and bytes of non-ASCII characters.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -60,10 +61,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def split_words(texts: Sequence[str | None], separators: np.ndarray = SPACE) -> Words:
-    """Words of ``texts`` with A-Z lower-cased; a null text has none."""
+def split_words(texts: Sequence[str | None], separators: np.ndarray = SPACE, lower: bool = True) -> Words:
+    """Words of ``texts``, with A-Z lower-cased if ``lower``; a null text has none."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
-    buffer = b"\n".join(parts).translate(_LOWER) + b"\n"
+    buffer = b"\n".join(parts) + b"\n"
+    if lower:
+        buffer = buffer.translate(_LOWER)
     data = np.frombuffer(buffer, np.uint8)
     inside = ~separators[data]
     edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0))
