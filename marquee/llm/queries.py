@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import contamination, language, licences, likelihood, lines, neighbours, passages, pieces, quality, simhash, toxicity
+from marquee.llm import (
+    contamination, dialogue, language, licences, likelihood, lines, negatives, neighbours, passages, pieces, quality, simhash, toxicity)
 
 #: Sites that must share a line before it counts as boilerplate.
 BOILERPLATE_SITES = 10
@@ -96,3 +97,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of each document, and whether it is worth keeping."""
     return quality.assess(read(spark, sf_dir, "documents"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conversations``, whose turns as they came are ``turns``."""
+    found = dialogue.summaries(dialogue.repair(turns))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")).cast("binary"), 256).alias("repaired_sha256"))
+
+
+def hard_negative_pairs(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector and each of its five best positives, the five best negatives just below."""
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
