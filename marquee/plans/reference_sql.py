@@ -8,6 +8,8 @@ from the Spark code, so the two check each other.
 
 from __future__ import annotations
 
+from marquee.plans.review_jobs import OFFER_INSTRUCTION
+
 # Latest version of each sale with the first failing check (null when valid).
 _CHECKED = r"""
 latest AS (
@@ -409,10 +411,9 @@ SELECT chat_id, messages, CAST(len(messages) AS INT) AS n_turns, messages[-1].ro
        messages[-1].role = 'user' AS needs_reply
 FROM m"""
 
-PROMPT_TEMPLATE_SQL = r"""
+PROMPT_TEMPLATE_SQL = rf"""
 SELECT review_id,
-       'Write a short email from the cinema to this customer with one food offer. Use only the facts given. '
-       || 'The review follows between the tags.' || chr(10) || '<review>'
+       '{OFFER_INSTRUCTION.replace("'", "''")}' || chr(10) || '<review>'
        || replace(replace(replace(review, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') || '</review>' AS prompt
 FROM (SELECT DISTINCT review_id, review FROM customer_reviews) WHERE review IS NOT NULL"""
 
