@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.simhash import near_duplicates
 from marquee.session import checkpointed
 
 #: Relative error within which an estimate is replaced by an exact count.
 MARGIN = 0.1
-#: Words of a shingle, and differing bits of fingerprints, by which documents count as copies.
-SHINGLE_WORDS, COPY_DISTANCE = 4, 4
 
 
 def _identity(text) -> F.Column:
@@ -19,14 +16,12 @@ def _identity(text) -> F.Column:
     return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
 
 
-def shared_lines(occurrences: DataFrame, groups: DataFrame, min_sites: int) -> DataFrame:
-    """``line`` of those seen on ``min_sites`` sites or more, apart from copied documents.
+def shared_lines(occurrences: DataFrame, min_sites: int) -> DataFrame:
+    """``line`` of those seen on ``min_sites`` sites or more.
 
-    ``occurrences`` has line, site and body (identity of the whole text); ``groups`` has
-    body and group, which near copies of a document share. HyperLogLog sketches per
-    line merge by aggregation; an estimate within ``MARGIN`` of the threshold gives way
-    to an exact distinct count. Copies of a document repeat its lines on many sites, so
-    a line must also stand in ``min_sites`` documents that are no copies of each other.
+    ``occurrences`` has line and site. HyperLogLog sketches per line merge by
+    aggregation; an estimate within ``MARGIN`` of the threshold gives way to an
+    exact distinct count.
     """
     often = occurrences.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
     known = occurrences.join(often, "line", "left_semi")
@@ -35,9 +30,7 @@ def shared_lines(occurrences: DataFrame, groups: DataFrame, min_sites: int) -> D
     near = spread.where(F.col("site") <= min_sites * (1 + MARGIN)).select("line")
     exact = (known.join(near, "line", "left_semi").select("line", "site").distinct()
              .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
-    wide = checkpointed(spread.where(F.col("site") > min_sites * (1 + MARGIN)).select("line").unionByName(exact.select("line")))
-    return (occurrences.join(wide, "line", "left_semi").select("line", "body").distinct().join(groups, "body")
-            .select("line", "group").distinct().groupBy("line").count().where(F.col("count") >= min_sites).select("line"))
+    return spread.where(F.col("site") > min_sites * (1 + MARGIN)).select("line").unionByName(exact.select("line"))
 
 
 def remove_boilerplate(df: DataFrame, min_sites: int, text: str = "text", site: str = "source") -> DataFrame:
@@ -45,8 +38,9 @@ def remove_boilerplate(df: DataFrame, min_sites: int, text: str = "text", site:
 
     Lines are compared without their outer blanks; blank lines stay. All columns
     and rows are kept, in ``df``'s order of columns. A null text stays null, a null
-    site is no site, and a text made of boilerplate alone becomes empty. Near copies
-    of a document, by their SimHash fingerprints, count as one document.
+    site is no site, and a text made of boilerplate alone becomes empty. Of the different
+    texts that hold a line, the one with the smallest hash keeps it, so an article that many
+    sites print with changes survives once. Exact copies keep or lose the same lines.
     """
     columns = df.columns
     at_text, at_site = (f"c{columns.index(c)}" for c in (text, site))
@@ -57,11 +51,9 @@ def remove_boilerplate(df: DataFrame, min_sites: int, text: str = "text", site:
            .select("site", "body", F.posexplode("ids").alias("at", "line"))
            .where(F.col("line").isNotNull())
            .select("line", "site", "at", "body"))
-    copies = near_duplicates(rows.where(F.col(at_text).isNotNull()).select(F.col("body.h1").alias("body"), F.col(at_text).alias("text")),
-                             SHINGLE_WORDS, COPY_DISTANCE, key="body")
-    groups = copies.select("body", F.col("component_id").alias("group")).distinct()
-    shared = checkpointed(shared_lines(cut.select("line", "site", F.col("body.h1").alias("body")), groups, min_sites))
-    drop = (cut.select("line", "at", "body").join(shared, "line", "left_semi")
+    shared = checkpointed(shared_lines(cut.select("line", "site"), min_sites))
+    keeper = checkpointed(cut.select("line", "body").join(shared, "line", "left_semi").groupBy("line").agg(F.min("body").alias("keeper")))
+    drop = (cut.select("line", "at", "body").join(keeper, "line").where(F.col("body") != F.col("keeper"))
             .groupBy("body").agg(F.collect_set("at").alias("drop")))
     kept = F.array_join(F.filter(F.split(at_text, "\n"), lambda x, i: ~F.array_contains("drop", i)), "\n")
     clean = F.when(F.col("drop").isNull(), F.col(at_text)).otherwise(kept)
