@@ -198,15 +198,11 @@ def offer_backfill(spark: SparkSession, enriched: DataFrame, model: str, store_d
             "review_id", F.col("response").alias("generated"))
 
     stored = G.backfill(spark, need, "review_id", store_dir, generate, "generated")
-    out = enriched.select("review_id", "offer").join(terms, "review_id", "left")
-    if stored is not None:
-        out = out.join(stored, "review_id", "left")
-        missing = enriched.filter(F.col("offer").isNull()).select("review_id")
-        updates = stored.join(missing, "review_id", "left_semi").select("review_id", F.col("generated").alias("offer"))
-        if table_dir and not updates.isEmpty():
-            write_back(spark, table_dir, updates, "review_id", ["offer"])
-    else:
-        out = out.withColumn("generated", F.lit(None).cast("string"))
+    out = enriched.select("review_id", "offer").join(terms, "review_id", "left").join(stored, "review_id", "left")
+    missing = enriched.filter(F.col("offer").isNull()).select("review_id")
+    updates = stored.join(missing, "review_id", "left_semi").select("review_id", F.col("generated").alias("offer"))
+    if table_dir and not updates.isEmpty():
+        write_back(spark, table_dir, updates, "review_id", ["offer"])
     had = F.col("offer").isNotNull() & F.col("generated").isNull()
     return out.select("review_id", had.alias("had_offer"),
                       F.when(~had, F.col("discount_pct")).alias("discount_pct"),
@@ -294,8 +290,6 @@ def reply_backfill(spark: SparkSession, chats: DataFrame, model: str, store_dir:
         return G.complete_chat(pending, "chat_id", "model", "messages", backend)
 
     stored = G.backfill(spark, waiting, "chat_id", store_dir, generate, "reply", version_col="n_turns")
-    if stored is None:
-        return spark.createDataFrame([], "chat_id bigint, n_turns int, model string, reply string")
     return waiting.select("chat_id", "n_turns").join(stored, ["chat_id", "n_turns"]).select(
         "chat_id", "n_turns", "model", "reply")
 

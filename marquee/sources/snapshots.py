@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +48,18 @@ def write_snapshot(
     spark: SparkSession,
     table_dir: str,
     parts: dict[str, DataFrame],
-    meta: dict[str, object] | None = None,
+    meta: dict[str, object] | Callable[[str], dict[str, object]] | None = None,
     partition_by: str | None = None,
 ) -> str:
-    """Write ``parts``, in folders by ``partition_by`` if given, as a new version of ``table_dir`` and commit it."""
+    """Write ``parts``, in folders by ``partition_by`` if given, as a new version of ``table_dir`` and commit it.
+
+    ``meta`` goes into the commit row; a function gets the version's name once its parts are written."""
     version = _new_version()
     base = f"{table_dir}/{version}"
     for name, frame in parts.items():
         frame.write.mode("errorifexists").parquet(f"{base}/{name}", partitionBy=partition_by)
     fields = {"version": version, "parts": ",".join(sorted(parts))}
-    for key, value in (meta or {}).items():
+    for key, value in ((meta(version) if callable(meta) else meta) or {}).items():
         fields[key] = value
     row = spark.createDataFrame([tuple(fields.values())], list(fields))
     row.coalesce(1).write.mode("errorifexists").parquet(f"{base}/commit")
