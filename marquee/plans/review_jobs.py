@@ -177,6 +177,21 @@ def _offer_instruction() -> F.Column:
                     F.col("offer_code"), F.lit(". Tell the guest about it and quote the code exactly."))
 
 
+def generate_offers(spark: SparkSession, enriched: DataFrame, model: str, store_dir: str, backend, seed: str = "offers") -> DataFrame:
+    """``review_id`` and ``generated``: all offers written so far, after asking for those that ``enriched`` lacks."""
+    need = (enriched.filter(F.col("offer").isNull())
+            .join(offer_terms_for(enriched, seed), "review_id")
+            .select("review_id", F.lit(model).alias("model"),
+                    G.prompt_with_review(_offer_instruction(),
+                                         F.coalesce("review_en", "review")).alias("prompt")))
+
+    def generate(pending):
+        return G.complete(pending, "review_id", "model", "prompt", backend).select(
+            "review_id", F.col("response").alias("generated"))
+
+    return G.backfill(spark, need, "review_id", store_dir, generate, "generated")
+
+
 def offer_backfill(spark: SparkSession, enriched: DataFrame, model: str, store_dir: str,
                    backend, seed: str = "offers", table_dir: str | None = None) -> DataFrame:
     """Generate an offer email for every review that has none and store it by review_id.
@@ -187,17 +202,7 @@ def offer_backfill(spark: SparkSession, enriched: DataFrame, model: str, store_d
     column by review_id.
     """
     terms = offer_terms_for(enriched, seed)
-    need = (enriched.filter(F.col("offer").isNull())
-            .join(terms, "review_id")
-            .select("review_id", F.lit(model).alias("model"),
-                    G.prompt_with_review(_offer_instruction(),
-                                         F.coalesce("review_en", "review")).alias("prompt")))
-
-    def generate(pending):
-        return G.complete(pending, "review_id", "model", "prompt", backend).select(
-            "review_id", F.col("response").alias("generated"))
-
-    stored = G.backfill(spark, need, "review_id", store_dir, generate, "generated")
+    stored = generate_offers(spark, enriched, model, store_dir, backend, seed)
     out = enriched.select("review_id", "offer").join(terms, "review_id", "left").join(stored, "review_id", "left")
     missing = enriched.filter(F.col("offer").isNull()).select("review_id")
     updates = stored.join(missing, "review_id", "left_semi").select("review_id", F.col("generated").alias("offer"))

@@ -32,6 +32,13 @@ class KeyedTable:
         commit = current_commit(self.spark, self.folder)
         return json.loads(commit["state"]) if commit else {"schema": None, "buckets": self.buckets, "current": {}}
 
+    def exists(self) -> bool:
+        return self._state()["schema"] is not None
+
+    def parts_of(self, keys: DataFrame) -> list[int]:
+        """The parts in which the keys of ``keys`` lie; at most as many as the table has."""
+        return [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """All rows, or those of some parts."""
         state = self._state()
@@ -65,8 +72,7 @@ class KeyedTable:
         Only parts that hold a changed key are read and written. ``changes`` must hold each
         key once. Without changes nothing is written, and the result is None.
         """
-        state = self._state()
-        touched = [r[0] for r in changes.select(self._bucket()).distinct().collect()]
+        state, touched = self._state(), self.parts_of(changes)
         if not touched:
             return None
         old = self.read(touched)
