@@ -9,6 +9,7 @@ listing reads only the commit rows, never the model state.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ class ModelStore:
             raise KeyError(f"no metrics stored for a model named {name!r}")
         return read_snapshot(self.spark, self._dir(name), "metrics", commit["version"])
 
+    def all_metrics(self, series_cols: list[str]) -> DataFrame:
+        """The error metrics of every stored model that was evaluated, with its ``model_name``.
+
+        Models are those whose series are known by ``series_cols``. Nothing is fitted again.
+        """
+        columns = [*series_cols, "fold", "test_start", "n_test", "mape", "mae", "rmse", "coverage"]
+        commits = committed_versions(self.spark, f"{self.root}/*")
+        latest = commits.groupBy("model_name").agg(F.max_by("parts", "version").alias("parts")).collect() if commits is not None else []
+        found = [self.metrics(r["model_name"]).select(F.lit(r["model_name"]).alias("model_name"), *columns)
+                 for r in latest if "metrics" in r["parts"].split(",")]
+        if not found:
+            raise KeyError("no stored model has metrics")
+        return reduce(DataFrame.unionByName, found)
+
     def load(self, name: str):
         """Reload the current model of ``name``."""
         d = self._dir(name)

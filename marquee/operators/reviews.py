@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.text import lang_code
+from marquee.functions.text import lang_code, words
 from marquee.operators.text import sentiment, summarize, translate
 from marquee.session import checkpointed
 
@@ -121,6 +121,30 @@ def label_reviews(enriched: DataFrame) -> DataFrame:
                            title.alias("review_title"))
 
 
+def complaint_words(enriched: DataFrame, lexicon: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words per cinema that unhappy reviews use most above happy ones.
+
+    A review without sentiment does not count; one above 0 is happy. Words of the
+    lexicon say that a guest is unhappy, not why, so they are left out. ``gap`` is the
+    word's share of unhappy reviews less its share of happy ones. Within a cinema, gaps
+    are compared by whole numbers, multiplied by both totals; ties go to the first word.
+    """
+    rows = enriched.where(F.col("sentiment").isNotNull()).select(
+        "cinema_id", (F.col("sentiment") > 0).alias("happy"), F.array_distinct(words(F.col("review_en"))).alias("words"))
+    count = lambda happy, name: F.count(F.when(F.col("happy") == happy, 1)).alias(name)
+    totals = rows.groupBy("cinema_id").agg(count(False, "all_unhappy"), count(True, "all_happy"))
+    used = (rows.select("cinema_id", "happy", F.explode("words").alias("word"))
+            .groupBy("cinema_id", "word").agg(count(False, "unhappy_reviews"), count(True, "happy_reviews"))
+            .join(lexicon.select(F.lower("word").alias("word")).distinct(), "word", "left_anti").join(totals, "cinema_id"))
+    total = {c: F.greatest(F.col(f"all_{c}"), F.lit(1)) for c in ("unhappy", "happy")}
+    lead = (F.col("unhappy_reviews").cast("decimal(19,0)") * total["happy"].cast("decimal(19,0)")
+            - F.col("happy_reviews").cast("decimal(19,0)") * total["unhappy"].cast("decimal(19,0)"))
+    order = Window.partitionBy("cinema_id").orderBy(F.desc("lead"), "word")
+    return (used.withColumn("lead", lead).where("lead > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("cinema_id", "rank", "word", "unhappy_reviews", "happy_reviews",
+                    (F.col("unhappy_reviews") / total["unhappy"] - F.col("happy_reviews") / total["happy"]).alias("gap")))
+
+
 def review_details(enriched: DataFrame, review_ids: list[int]) -> DataFrame:
     """Chosen reviews with a 'name (email)' heading, a two-decimal score and an offer flag."""
     ids = sorted({int(i) for i in review_ids})

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import DEFAULT_AS_OF, as_date, iso_weekday
+from marquee.operators.common import null_safe_join
 from marquee.operators.model_store import ModelStore
 from marquee.operators.seasonal import (
     fit_seasonal_mean, scored_metrics, fit_table, predict_seasonal_mean, with_single_series)
@@ -131,6 +132,18 @@ def explode_folds(rows: DataFrame, folds, ts_col: str = "ml_date_point") -> Data
     return x.withColumn("role", role).filter(F.col("role").isNotNull())
 
 
+def stored_folds(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, n_folds: int = 3) -> DataFrame:
+    """The rows of all folds; sales are cleaned once, however often a backtest reads them."""
+    return explode_folds(checkpointed(training_set(spark, data_dir, as_of)), backtest_folds(as_of, n_folds))
+
+
+def backtest(rows: DataFrame, series_cols: list[str], fit, predict) -> DataFrame:
+    """Forecasts for the test days of each fold by ``predict(fit(train, keys), test)``, with ``actual`` and ``test_start``."""
+    keys, test = [*series_cols, "fold"], rows.filter(F.col("role") == "test")
+    actual = test.select(*keys, F.col("ml_date_point").alias("ts"), "test_start", F.col("qty").alias("actual"))
+    return null_safe_join(predict(fit(rows.filter(F.col("role") == "train"), keys), test), actual, [*keys, "ts"])
+
+
 def fold_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
     m = scored_metrics(scored, [*keys, "fold", "test_start"])
     return m.select(*keys, "fold", "test_start", F.col("n").alias("n_test"), "mape", "mae", "rmse", "coverage")
@@ -139,15 +152,13 @@ def fold_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
 def forecast_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                       coverage: float = 0.95, n_folds: int = 3) -> DataFrame:
     """Rolling-origin backtest of the seasonal mean: MAPE, MAE, RMSE and coverage per series and fold."""
-    rows = explode_folds(training_set(spark, data_dir, as_of), backtest_folds(as_of, n_folds))
-    keys = [*SERIES, "fold"]
-    model = fit_seasonal_mean(rows.filter(F.col("role") == "train"), keys, on_error="skip")
-    test = rows.filter(F.col("role") == "test")
-    pred = predict_seasonal_mean(model, test, coverage)
-    scored = pred.join(test.select(*keys, F.col("ml_date_point").alias("ts"), "test_start",
-                                   F.col("qty").alias("actual")), [*keys, "ts"])
-    return fold_metrics(scored, SERIES).select(*SERIES, "fold", "test_start", "n_test", "mape",
-                                               "mae", "rmse", "coverage")
+    return seasonal_metrics(stored_folds(spark, data_dir, as_of, n_folds), SERIES, coverage)
+
+
+def seasonal_metrics(folds: DataFrame, series_cols: list[str], coverage: float = 0.95) -> DataFrame:
+    """Error metrics of the seasonal mean per series and fold."""
+    return fold_metrics(backtest(folds, series_cols, lambda train, keys: fit_seasonal_mean(train, keys, on_error="skip"),
+                                 lambda model, test: predict_seasonal_mean(model, test, coverage)), series_cols)
 
 
 def forecast_accuracy_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -172,3 +183,26 @@ def model_store(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     store.save("ticket_sales_seniors", fit_seasonal_mean(senior, keys, on_error="skip"))
     store.save("ticket_sales_forecast", store.load("ticket_sales_forecast"))
     return store.listing()
+
+
+def series_folds(series: DataFrame, n_folds: int = 3, test_days: int = 30) -> list[tuple[int, dt.date, dt.date]]:
+    """Consecutive test windows of which the last ends on the last day of ``series``; none without days."""
+    last = series.agg(F.max(F.to_date("ml_date_point")).alias("d")).collect()[0]["d"]
+    return [] if last is None else sorted(
+        (k, last - dt.timedelta(days=test_days * (n_folds - k) + test_days - 1), last - dt.timedelta(days=test_days * (n_folds - k)))
+        for k in range(1, n_folds + 1))
+
+
+def model_metrics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Store evaluated seasonal-mean models with their error metrics, and read the metrics of the whole store."""
+    store = ModelStore(spark, out_dir or new_run_dir(spark, "models"))
+    train = checkpointed(training_set(spark, data_dir, as_of))
+    store.save("ticket_sales_forecast", fit_seasonal_mean(train, SERIES, on_error="skip"),
+               {"metrics": seasonal_metrics(explode_folds(train, backtest_folds(as_of)), SERIES)})
+    seniors = checkpointed(senior_series(spark, data_dir)).select(
+        F.lit(None).cast("bigint").alias("cinema_id"), F.lit("Senior").alias("ticket_type"), "*",
+        iso_weekday(F.to_date("ml_date_point")).alias("day_of_week"))
+    model, windows = fit_seasonal_mean(seniors, SERIES, on_error="skip"), series_folds(seniors)
+    store.save("ticket_sales_seniors", model, {"metrics": seasonal_metrics(explode_folds(seniors, windows), SERIES)} if windows else None)
+    store.save("seniors_unevaluated", model)
+    return store.all_metrics(SERIES)

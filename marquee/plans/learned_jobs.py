@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,12 @@ from marquee.functions.dates import CALENDAR_PART_NAMES, DEFAULT_AS_OF, as_date,
 from marquee.functions.stats import central_z
 from marquee.operators import learned as L
 from marquee.operators.model_store import ModelStore
-from marquee.operators.seasonal import fit_seasonal_mean, predict_seasonal_mean, with_single_series
+from marquee.operators.common import null_safe_join
+from marquee.operators.seasonal import (
+    fit_seasonal_mean, fit_status, predict_seasonal_mean, scored_metrics, with_single_series)
+from marquee.operators.series_models import SeriesModels
 from marquee.plans.forecast_jobs import (
-    ACTUALS_FROM, backtest_folds, explode_folds, fold_metrics, horizon_rows, overlay)
+    ACTUALS_FROM, backtest, backtest_folds, explode_folds, fold_metrics, horizon_rows, overlay, series_folds, stored_folds)
 from marquee.plans.sales_jobs import (
     SERIES, model_windows, sales_enriched, scoring_set, senior_series, training_set)
 from marquee.session import checkpointed, new_run_dir
@@ -31,6 +35,10 @@ def _fast(train: DataFrame, keys: list[str], on_error: str = "skip", **kw) -> L.
                          categorical=CATEGORICAL_FEATURES, on_error=on_error, **kw)
 
 
+def _best(train: DataFrame, keys: list[str]) -> L.LearnedModel:
+    return L.fit_learned(train, keys, "best", numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, on_error="skip")
+
+
 def forecast_fast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.95) -> DataFrame:
     """Boosted-tree forecasts with intervals for the scoring window, every series in parallel."""
     _, train, score = model_windows(spark, data_dir, as_of)
@@ -40,9 +48,7 @@ def forecast_fast(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cover
 def forecast_best(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.95) -> DataFrame:
     """Ensemble forecasts (ridge-Fourier, AR on differences, Holt-Winters, boosted trees) per series."""
     _, train, score = model_windows(spark, data_dir, as_of)
-    model = L.fit_learned(train, SERIES, "best",
-                          numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, on_error="skip")
-    return L.predict_learned(model, score, coverage)
+    return L.predict_learned(_best(train, SERIES), score, coverage)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -53,15 +59,8 @@ def feature_importance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 def forecast_fast_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                            coverage: float = 0.95, n_folds: int = 3) -> DataFrame:
     """Rolling-origin backtest of the boosted trees: error metrics per series and fold."""
-    rows = explode_folds(training_set(spark, data_dir, as_of), backtest_folds(as_of, n_folds))
-    keys = [*SERIES, "fold"]
-    model = _fast(rows.filter(F.col("role") == "train"), keys)
-    test = rows.filter(F.col("role") == "test")
-    pred = L.predict_learned(model, test, coverage)
-    scored = pred.join(test.select(*keys, F.col("ml_date_point").alias("ts"), "test_start",
-                                   F.col("qty").alias("actual")), [*keys, "ts"])
-    return fold_metrics(scored, SERIES).select(*SERIES, "fold", "test_start", "n_test", "mape",
-                                               "mae", "rmse", "coverage")
+    scored = backtest(stored_folds(spark, data_dir, as_of, n_folds), SERIES, _fast, lambda model, test: L.predict_learned(model, test, coverage))
+    return fold_metrics(scored, SERIES)
 
 
 # ------------------------------------------------------------ single series
@@ -149,12 +148,6 @@ def ridge_fourier_forecast(spark: SparkSession, data_dir: str, steps: int = 60,
 
 # -------------------------------------------------------------- end to end
 
-def _series_folds(series: DataFrame, n_folds: int = 3, test_days: int = 30):
-    last = series.agg(F.max(F.to_date("ml_date_point")).alias("d")).collect()[0]["d"]
-    return sorted((k, last - dt.timedelta(days=test_days * (n_folds - k) + test_days - 1),
-                   last - dt.timedelta(days=test_days * (n_folds - k))) for k in range(1, n_folds + 1))
-
-
 def senior_forecast_job(spark: SparkSession, data_dir: str, steps: int = 60, coverage: float = 0.25,
                         actuals_from=dt.date(2024, 1, 1), store_dir: str | None = None) -> DataFrame:
     """Senior series end to end: boosted-tree fit with rolling-origin evaluation,
@@ -164,7 +157,7 @@ def senior_forecast_job(spark: SparkSession, data_dir: str, steps: int = 60, cov
     keyed, keys = with_single_series(feats, [])
     store = ModelStore(spark, store_dir or new_run_dir(spark, "models"))
     # evaluation: refit on each fold's past, score its test days
-    folds = explode_folds(keyed, _series_folds(series))
+    folds = explode_folds(keyed, series_folds(series))
     fold_model = _fast(folds.filter(F.col("role") == "train"), [*keys, "fold"], on_error="abort")
     test = folds.filter(F.col("role") == "test")
     scored = L.predict_learned(fold_model, test, 0.95).join(
@@ -205,13 +198,58 @@ def forecast_best_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
                            coverage: float = 0.95, n_folds: int = 3) -> DataFrame:
     """Rolling-origin backtest of the ensemble, fold for fold comparable with the
     boosted-tree and seasonal-mean backtests."""
-    rows = explode_folds(training_set(spark, data_dir, as_of), backtest_folds(as_of, n_folds))
-    keys = [*SERIES, "fold"]
-    model = L.fit_learned(rows.filter(F.col("role") == "train"), keys, "best",
-                          numeric=NUMERIC_FEATURES, categorical=CATEGORICAL_FEATURES, on_error="skip")
-    test = rows.filter(F.col("role") == "test")
-    pred = L.predict_learned(model, test, coverage)
-    scored = pred.join(test.select(*keys, F.col("ml_date_point").alias("ts"), "test_start",
-                                   F.col("qty").alias("actual")), [*keys, "ts"])
-    return fold_metrics(scored, SERIES).select(*SERIES, "fold", "test_start", "n_test", "mape",
-                                               "mae", "rmse", "coverage")
+    scored = backtest(stored_folds(spark, data_dir, as_of, n_folds), SERIES, _best, lambda model, test: L.predict_learned(model, test, coverage))
+    return fold_metrics(scored, SERIES)
+
+
+def refresh_forecasts(spark: SparkSession, train: DataFrame, folder: str) -> DataFrame:
+    """Bring the boosted-tree models stored in ``folder`` up to date with the training rows, series by series."""
+    return SeriesModels(spark, folder, SERIES).refresh(train, lambda rows: _fast(rows, SERIES))
+
+
+def _seasonal(*extra: str):
+    """How to fit and predict the seasonal mean, refined by further features."""
+    return (lambda rows, keys: fit_seasonal_mean(rows, keys, extra_cols=extra, on_error="skip"), predict_seasonal_mean)
+
+
+#: How each candidate is fitted and predicts; the first wins ties.
+CANDIDATES = {"seasonal_mean": _seasonal(), "exogenous": _seasonal("is_school_holiday_week"),
+              "fast": (_fast, L.predict_learned), "best": (_best, L.predict_learned)}
+
+
+def choose(errors: dict[str, F.Column], tolerance: float = 1e-9) -> F.Column:
+    """Name of the smallest error; near ties go to the earlier name, and so does a row without errors."""
+    names = list(errors)
+    name, least = F.lit(names[0]), errors[names[0]]
+    for other in names[1:]:
+        error = errors[other]
+        better = error.isNotNull() & (least.isNull() | (least - error >= tolerance * least) & (error < least))
+        name, least = F.when(better, other).otherwise(name), F.when(better, error).otherwise(least)
+    return name
+
+
+def forecast_champion_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.95, n_folds: int = 3,
+                          store_dir: str | None = None) -> DataFrame:
+    """Backtest every candidate on each series, then forecast the series by the one with the smallest error.
+
+    All candidates are tested on the same stored folds. Each is then fitted on the series
+    that chose it alone. Scores, choices, skipped series and predictions are stored together.
+    """
+    _, train, score = model_windows(spark, data_dir, as_of)
+    folds, found = explode_folds(train, backtest_folds(as_of, n_folds)), None
+    for name, (fit, predict) in CANDIDATES.items():
+        error = scored_metrics(backtest(folds, SERIES, fit, predict), SERIES).select(*SERIES, F.col("mape").alias(f"mape_{name}"))
+        found = checkpointed(error if found is None else null_safe_join(found, error, SERIES, "outer"))
+    status = fit_status(train, SERIES, "ml_date_point", "qty")
+    errors = {name: F.col(f"mape_{name}") for name in CANDIDATES}
+    chosen = checkpointed(null_safe_join(status, found, SERIES, "left").withColumn("method", F.when(F.col("status") == "ok", choose(errors))))
+    parts = []
+    for name, (fit, predict) in CANDIDATES.items():
+        mine = chosen.where(F.col("method") == name).select(*SERIES)
+        rows = null_safe_join(train, mine, SERIES, "left_semi")
+        parts.append(predict(fit(rows, SERIES), null_safe_join(score, mine, SERIES, "left_semi"), coverage))
+    columns = [*SERIES, "ts", "method", "forecast", "lower_bound", "upper_bound", *errors.values()]
+    predictions = null_safe_join(reduce(DataFrame.unionByName, parts), chosen, SERIES).select(*columns)
+    store_dir = store_dir or new_run_dir(spark, "champions")
+    write_snapshot(spark, store_dir, {"predictions": predictions, "choices": chosen})
+    return read_snapshot(spark, store_dir, "predictions")

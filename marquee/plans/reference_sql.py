@@ -590,6 +590,30 @@ SELECT cinema_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count
        avg(CASE WHEN sentiment IS NOT NULL THEN CASE WHEN sentiment > 0 THEN 1.0 ELSE 0.0 END END) AS share_happy
 FROM enriched GROUP BY ALL"""
 
+REVIEW_COMPLAINT_WORDS_SQL = _ENRICHED + r""",
+scored AS (SELECT review_id, cinema_id, sentiment > 0 AS happy, review_en FROM enriched WHERE sentiment IS NOT NULL),
+totals AS (SELECT cinema_id, count(*) FILTER (WHERE NOT happy) AS u_all, count(*) FILTER (WHERE happy) AS h_all FROM scored GROUP BY ALL),
+used AS (SELECT cinema_id, word, count(*) FILTER (WHERE NOT happy) AS u, count(*) FILTER (WHERE happy) AS h
+         FROM (SELECT DISTINCT review_id, cinema_id, happy, lower(unnest(regexp_extract_all(review_en, '\p{L}+'))) AS word FROM scored)
+         WHERE word NOT IN (SELECT lower(word) FROM lexicon) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cinema_id ORDER BY u * greatest(h_all, 1) - h * greatest(u_all, 1) DESC, word) AS rank
+           FROM used JOIN totals USING (cinema_id) WHERE u * greatest(h_all, 1) > h * greatest(u_all, 1))
+SELECT cinema_id, CAST(rank AS INT) AS rank, word, u AS unhappy_reviews, h AS happy_reviews,
+       u / greatest(u_all, 1) - h / greatest(h_all, 1) AS gap
+FROM ranked WHERE rank <= 10"""
+
+DECLARED_SALES_LOAD_SQL = "WITH" + _CHECKED + r""",
+loads AS (SELECT 'clean' AS load_name, * FROM clean UNION ALL BY NAME SELECT 'raw' AS load_name, * FROM ticket_sales),
+nulls AS (SELECT load_name, count(*) - count(sale_id) AS sale_id, count(*) - count(cinema_id) AS cinema_id,
+                 count(*) - count(ticket_date) AS ticket_date, count(*) - count(ticket_type) AS ticket_type, count(*) - count(qty) AS qty,
+                 count(*) - count(total_amount) AS total_amount, count(*) - count(loaded_at) AS loaded_at
+          FROM loads GROUP BY load_name),
+long AS (UNPIVOT nulls ON COLUMNS(* EXCLUDE load_name) INTO NAME column_name VALUE null_rows),
+verdict AS (SELECT load_name, sum(null_rows) = 0 AS accepted FROM long GROUP BY ALL)
+SELECT load_name, column_name, null_rows, accepted,
+       (SELECT count(*) FROM loads WHERE load_name = CASE WHEN v.accepted THEN v.load_name ELSE 'clean' END) AS stored_rows
+FROM long JOIN verdict v USING (load_name)"""
+
 TEXT_EXTRACT_ANSWER_SQL = rf"""
 WITH loaded AS (SELECT DISTINCT review_id, review FROM customer_reviews),
 q AS (
@@ -627,6 +651,8 @@ SELECT cinema_id, ticket_type, CAST(date_trunc('month', ticket_date) AS DATE) AS
 FROM clean GROUP BY ALL""")
 
 _EXTRA = {
+    "review_complaint_words": REVIEW_COMPLAINT_WORDS_SQL,
+    "declared_sales_load": DECLARED_SALES_LOAD_SQL,
     "sales_price_per_ticket": SALES_PRICE_PER_TICKET_SQL,
     "text_summarize": TEXT_SUMMARIZE_SQL,
     "review_enrichment": REVIEW_ENRICHMENT_SQL,

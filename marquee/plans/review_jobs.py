@@ -120,6 +120,11 @@ def review_sentiment_by_cinema(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg(F.when(s.isNotNull(), F.when(s > 0, 1.0).otherwise(0.0))).alias("share_happy")))
 
 
+def review_complaint_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """What unhappy guests of each cinema write about more than happy ones."""
+    return R.complaint_words(enriched_reviews(spark, data_dir), read_table(spark, data_dir, "lexicon"), k)
+
+
 def review_translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of non-English reviews that the glossary cannot translate, with counts."""
     glossary = read_table(spark, data_dir, "glossary").select(

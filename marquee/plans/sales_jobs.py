@@ -15,6 +15,7 @@ from marquee.operators.series import (
     approx_quantiles, daily_series, infer_step, scoring_window, series_gaps,
     to_model_rows, training_window)
 from marquee.session import checkpointed, new_run_dir
+from marquee.sources.declared import DeclaredTable
 from marquee.sources.snapshots import read_snapshot, write_snapshot
 from marquee.sources.tables import SCHEMAS, read_table
 
@@ -109,10 +110,15 @@ def senior_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_series(clean_sales(spark, data_dir), "Senior", lo, hi)
 
 
+def training_rows(raw: DataFrame, cinemas: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The training window of the sales in ``raw``, with calendar features."""
+    lo, hi = training_window(as_of)
+    return to_model_rows(sales_on_calendar(S.ingest(raw, cinemas)[0], cinemas, first_day=lo, last_day=hi))
+
+
 def training_set(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Training window: two years up to thirty days before ``as_of``, with calendar features."""
-    lo, hi = training_window(as_of)
-    return to_model_rows(sales_enriched(spark, data_dir, first_day=lo, last_day=hi))
+    return training_rows(_raw(spark, data_dir), _cinemas(spark, data_dir), as_of)
 
 
 def scoring_set(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -253,6 +259,21 @@ def sales_monthly_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_cinemas")))
 
 
+def load_declared(table: DeclaredTable, rows: DataFrame, name: str) -> DataFrame:
+    """Load ``rows`` into ``table``, and report for each column its nulls and whether the load was stored."""
+    nulls, accepted = table.load(rows)
+    stored = table.read().count() if table.exists() else 0
+    return rows.sparkSession.createDataFrame(
+        [(name, column, n, accepted, stored) for column, n in nulls.items()],
+        "load_name string, column_name string, null_rows bigint, accepted boolean, stored_rows bigint")
+
+
+def declared_sales_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load clean, then raw sales into a table whose columns are all required; the raw load is refused whole."""
+    table = DeclaredTable(spark, out_dir or new_run_dir(spark, "declared-sales"), SCHEMAS["ticket_sales"])
+    return load_declared(table, clean_sales(spark, data_dir), "clean").unionByName(load_declared(table, _raw(spark, data_dir), "raw"))
+
+
 SERIES = ["cinema_id", "ticket_type"]
 
 

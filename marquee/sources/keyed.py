@@ -66,15 +66,17 @@ class KeyedTable:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
         return self._commit(rows, schema, None)
 
-    def merge(self, changes: DataFrame) -> str | None:
+    def merge(self, changes: DataFrame, removed: DataFrame | None = None) -> str | None:
         """Put the rows of ``changes`` in the place of those with the same key, and add the others.
 
-        Only parts that hold a changed key are read and written. ``changes`` must hold each
+        Rows whose key is in ``removed`` go. Only parts that hold such a key are read and written. ``changes`` must hold each
         key once. Without changes nothing is written, and the result is None.
         """
-        state, touched = self._state(), self.parts_of(changes)
+        keys = changes.select(self.key)
+        keys = keys if removed is None else keys.unionByName(removed.select(self.key))
+        state, touched = self._state(), self.parts_of(keys)
         if not touched:
             return None
         old = self.read(touched)
-        merged = old.join(changes.select(self.key), self.key, "left_anti").select(old.columns).unionByName(changes.select(old.columns))
+        merged = old.join(keys, self.key, "left_anti").select(old.columns).unionByName(changes.select(old.columns))
         return self._commit(merged, state["schema"], touched)
