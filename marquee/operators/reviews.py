@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import lang_code, words
-from marquee.operators.text import sentiment, summarize, translate
+from marquee.operators.text import sentiment, summary, translate
 from marquee.session import checkpointed
 
 # Declared layout of the stored review table; the derived columns start empty.
@@ -51,20 +51,17 @@ def enrich(table: DataFrame, glossary: DataFrame, lexicon: DataFrame,
     """Translate pending reviews to English, then score and summarise the English text.
 
     Rows that are already enriched (or can never be: no review, no language)
-    pass through untouched, so a rerun recomputes nothing that is done. The
-    translation is checkpointed because both the score and the summary read it.
+    pass through untouched, so a rerun recomputes nothing that is done. Translated
+    rows are checkpointed whole: they are read for the score and for the result.
     """
     todo = pending_enrichment(table)
     done = table.filter(~todo | todo.isNull())
     pending = table.filter(todo).drop(*DERIVED)
-    english = translate(pending, "review_id", "review", "lang", glossary).select("review_id", "review_en")
+    english = pending.join(translate(pending, "review_id", "review", "lang", glossary).select("review_id", "review_en"), "review_id", "left")
     if checkpoint:
         english = checkpointed(english)
     scores = sentiment(english, "review_id", "review_en", lexicon).select("review_id", "sentiment")
-    summaries = summarize(english, "review_id", "review_en", 2).select(
-        "review_id", F.col("summary").alias("review_en_summary"))
-    enriched = (pending.join(english, "review_id", "left")
-                .join(summaries, "review_id", "left")
+    enriched = (english.withColumn("review_en_summary", summary("review_en", 2)["summary"])
                 .join(scores, "review_id", "left"))
     return done.select(*REVIEW_COLUMNS).unionByName(enriched.select(*REVIEW_COLUMNS))
 

@@ -122,6 +122,18 @@ def _summarize_one(sents, sent_words, k: int):
     return summary, len(sents), len(summary)
 
 
+def summary(text: str, k: int = 2) -> F.Column:
+    """A struct of summary, n_sentences and summary_chars for the text of each row; see ``summarize``."""
+    @pandas_udf("summary string, n_sentences int, summary_chars int")
+    def _udf(sents: pd.Series, sent_words: pd.Series) -> pd.DataFrame:
+        rows = [_summarize_one(s, w, k) for s, w in zip(sents, sent_words)]
+        return pd.DataFrame(rows, columns=["summary", "n_sentences", "summary_chars"]).astype(
+            {"n_sentences": "Int32", "summary_chars": "Int32"})
+
+    sents = sentences(F.col(text))
+    return _udf(sents, F.transform(sents, words))
+
+
 def summarize(df: DataFrame, id_col: str, text_col: str, k: int = 2) -> DataFrame:
     """Extractive summary: the ``k`` sentences with the highest mean word frequency
     (frequency counted over the whole text), ties to the earlier, in text order.
@@ -130,14 +142,7 @@ def summarize(df: DataFrame, id_col: str, text_col: str, k: int = 2) -> DataFram
     is, in an Arrow-batched pandas UDF: no words are shuffled and each text is
     read once, in full.
     """
-    @pandas_udf("summary string, n_sentences int, summary_chars int")
-    def _udf(sents: pd.Series, sent_words: pd.Series) -> pd.DataFrame:
-        rows = [_summarize_one(s, w, k) for s, w in zip(sents, sent_words)]
-        return pd.DataFrame(rows, columns=["summary", "n_sentences", "summary_chars"]).astype(
-            {"n_sentences": "Int32", "summary_chars": "Int32"})
-
-    sents = sentences(F.col(text_col))
-    return df.select(F.col(id_col), _udf(sents, F.transform(sents, words)).alias("__s")).select(
+    return df.select(F.col(id_col), summary(text_col, k).alias("__s")).select(
         id_col, "__s.summary", "__s.n_sentences", "__s.summary_chars")
 
 

@@ -11,7 +11,7 @@ from marquee.operators import reviews as R
 from marquee.operators import text as TX
 from marquee.operators.chats import conversations
 from marquee.session import new_run_dir
-from marquee.sources.snapshots import read_snapshot, write_snapshot
+from marquee.sources.keyed import KeyedTable
 from marquee.sources.tables import read_table
 
 
@@ -23,34 +23,34 @@ def _distinct(spark, data_dir) -> DataFrame:
     return R.distinct_reviews(_reviews(spark, data_dir))
 
 
-def store_reviews(spark: SparkSession, table: DataFrame, table_dir: str) -> str:
-    return write_snapshot(spark, table_dir, {"reviews": table})
+def review_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored review table, which is changed in place by review_id."""
+    return KeyedTable(spark, table_dir, "review_id")
 
 
 def review_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Declare the review table and fill it from the raw reviews (derived columns empty).
 
-    Loading writes a new snapshot, which replaces the table's rows for every reader.
+    Loading replaces the table's rows for every reader.
     """
-    out_dir = out_dir or new_run_dir(spark, "reviews")
-    store_reviews(spark, R.to_review_table(_reviews(spark, data_dir)), out_dir)
-    return read_snapshot(spark, out_dir, "reviews")
+    table = review_table(spark, out_dir or new_run_dir(spark, "reviews"))
+    table.replace(R.to_review_table(_reviews(spark, data_dir)))
+    return table.read()
 
 
-def enrich_store(spark: SparkSession, table_dir: str, glossary: DataFrame, lexicon: DataFrame) -> str:
-    """Enrich the pending rows of the stored review table and commit a new snapshot."""
-    table = read_snapshot(spark, table_dir, "reviews")
-    return store_reviews(spark, R.enrich(table, glossary, lexicon), table_dir)
+def enrich_store(table: KeyedTable, glossary: DataFrame, lexicon: DataFrame) -> str | None:
+    """Enrich the pending rows of the stored review table, and write only the parts that hold them."""
+    rows = table.read()
+    return table.merge(R.enrich(rows.where(R.pending_enrichment(rows)), glossary, lexicon))
 
 
 def review_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Translate every review to English, then score and summarise the English text,
     writing the three results back into the stored review table."""
-    out_dir = out_dir or new_run_dir(spark, "reviews")
-    store_reviews(spark, R.to_review_table(_reviews(spark, data_dir)), out_dir)
-    enrich_store(spark, out_dir, read_table(spark, data_dir, "glossary"),
-                 read_table(spark, data_dir, "lexicon"))
-    return read_snapshot(spark, out_dir, "reviews")
+    table = review_table(spark, out_dir or new_run_dir(spark, "reviews"))
+    table.replace(R.to_review_table(_reviews(spark, data_dir)))
+    enrich_store(table, read_table(spark, data_dir, "glossary"), read_table(spark, data_dir, "lexicon"))
+    return table.read()
 
 
 def enriched_reviews(spark: SparkSession, data_dir: str, chosen: F.Column | None = None) -> DataFrame:
@@ -141,10 +141,11 @@ def review_translation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_back(spark: SparkSession, table_dir: str, updates: DataFrame, key: str,
-               columns: list[str]) -> str:
-    """Apply keyed updates to the stored review table as a new snapshot (all or nothing)."""
-    table = read_snapshot(spark, table_dir, "reviews")
-    return store_reviews(spark, R.apply_updates(table, updates, key, columns), table_dir)
+               columns: list[str]) -> str | None:
+    """Apply keyed updates to the stored review table, all or nothing; parts without an updated row stay as they are."""
+    table = KeyedTable(spark, table_dir, key)
+    rows = table.read(table.parts_of(updates)).join(updates.select(key), key, "left_semi")
+    return table.merge(R.apply_updates(rows, updates, key, columns))
 
 
 # Placed before each review unless the caller gives an instruction.
@@ -228,8 +229,9 @@ def review_offer_backfill(spark: SparkSession, data_dir: str, model: str | None
     if model not in models:
         raise ValueError(f"{model!r} is not a completion model of the catalogue")
     table_dir = new_run_dir(spark, "reviews")
-    store_reviews(spark, enriched_reviews(spark, data_dir), table_dir)
-    return offer_backfill(spark, read_snapshot(spark, table_dir, "reviews"), model,
+    table = review_table(spark, table_dir)
+    table.replace(enriched_reviews(spark, data_dir))
+    return offer_backfill(spark, table.read(), model,
                           store_dir or new_run_dir(spark, "offers"),
                           backend or G.DeterministicTestBackend(), table_dir=table_dir)
 

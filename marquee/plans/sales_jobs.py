@@ -16,7 +16,7 @@ from marquee.operators.series import (
     to_model_rows, training_window)
 from marquee.session import checkpointed, new_run_dir
 from marquee.sources.declared import DeclaredTable
-from marquee.sources.snapshots import read_snapshot, write_snapshot
+from marquee.sources.keyed import KeyedTable
 from marquee.sources.tables import SCHEMAS, read_table
 
 
@@ -34,24 +34,25 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
-def store_ingest(spark: SparkSession, raw: DataFrame, cinemas: DataFrame, table_dir: str) -> str:
-    """Clean ``raw`` and commit valid and quarantined sales as one snapshot version, in one write."""
-    checked = S.validate(S.latest_versions(S.settlements(raw)), cinemas)
-    return write_snapshot(spark, table_dir, {"sales": S.stored_rows(checked)}, partition_by="part")
+def sales_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The stored sales, valid and quarantined, which are changed in place by sale_id."""
+    return KeyedTable(spark, table_dir, "sale_id")
 
 
-def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_snapshot(spark, table_dir, "sales", schema=SCHEMAS["ticket_sales"] + ", reason string, part string")
+def store_ingest(spark: SparkSession, raw: DataFrame, cinemas: DataFrame, table_dir: str) -> str:
+    """Clean ``raw`` and commit valid and quarantined sales as one version, in one write."""
+    checked = S.validate(S.latest_versions(S.settlements(raw)), cinemas)
+    return sales_table(spark, table_dir).replace(S.stored_rows(checked))
 
 
 def stored_sales(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean sales of the current snapshot."""
-    return _stored(spark, table_dir).filter("part = 'clean'").select(*S.RAW_COLUMNS)
+    return sales_table(spark, table_dir).read().filter("part = 'clean'").select(*S.RAW_COLUMNS)
 
 
 def stored_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantined sales of the current snapshot, each with the first check it failed."""
-    return (_stored(spark, table_dir).filter("part = 'quarantine'")
+    return (sales_table(spark, table_dir).read().filter("part = 'quarantine'")
             .select("sale_id", "reason", F.col("ticket_type").alias("raw_ticket_type"), "loaded_at"))
 
 
@@ -75,16 +76,13 @@ def sales_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def merge_into_store(spark: SparkSession, table_dir: str, batch: DataFrame, cinemas: DataFrame) -> str | None:
-    """Upsert a batch of raw settlements into the current snapshot and commit a new one.
+    """Upsert a batch of raw settlements into the stored sales.
 
-    A batch that changes nothing writes nothing and returns None.
+    Only the parts of the table that hold a sale of the batch are read, and only those with
+    a changed one are written. A batch that changes nothing writes nothing and returns None.
     """
-    stored = _stored(spark, table_dir)
-    changed = checkpointed(S.changed_sales(stored, batch, cinemas))
-    if changed.isEmpty():
-        return None
-    merged = stored.join(changed.select("sale_id"), "sale_id", "left_anti").unionByName(changed)
-    return write_snapshot(spark, table_dir, {"sales": merged}, partition_by="part")
+    table = sales_table(spark, table_dir)
+    return table.merge(S.changed_sales(table.read(table.parts_of(batch)), batch, cinemas))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.session import checkpointed
 from marquee.sources.snapshots import current_commit, write_snapshot
 
 
@@ -72,6 +73,7 @@ class KeyedTable:
         Rows whose key is in ``removed`` go. Only parts that hold such a key are read and written. ``changes`` must hold each
         key once. Without changes nothing is written, and the result is None.
         """
+        changes = checkpointed(changes)   # read for its parts, its keys and its rows
         keys = changes.select(self.key)
         keys = keys if removed is None else keys.unionByName(removed.select(self.key))
         state, touched = self._state(), self.parts_of(keys)

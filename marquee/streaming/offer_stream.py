@@ -48,7 +48,7 @@ def retry(spark: SparkSession, model: str, backend, state_dir: str) -> None:
     reviews = table(spark, state_dir)
     if reviews.exists():
         failed = checkpointed(reviews.read().where("offer IS NULL"))
-        reviews.merge(checkpointed(_offered(spark, failed, model, backend, state_dir).where("offer IS NOT NULL")))
+        reviews.merge(_offered(spark, failed, model, backend, state_dir).where("offer IS NOT NULL"))
 
 
 def run(spark: SparkSession, source_dir: str, glossary: DataFrame, lexicon: DataFrame, model: str, backend, state_dir: str,

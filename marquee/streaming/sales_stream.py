@@ -12,8 +12,8 @@ Each micro-batch writes two append-only tables under its batch id:
 the committed batches, the clean table and the quarantine are the latest
 logged version of each sale. A batch replayed after a stop overwrites its own
 partitions, and earlier batches are never rewritten: a batch costs work in
-proportion to its own size, plus a filtered scan of the log for the current
-versions of the sales it touches.
+proportion to its own size, plus a scan of the parts of the log (split by a hash
+of the sale) that hold the current versions of the sales it touches.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from marquee.operators import sales as S
 from marquee.sources.tables import SCHEMAS
 
+LOG_BUCKETS = 32
 _LOG_COLUMNS = [*S.RAW_COLUMNS, "reason", "clean_type"]
 
 
@@ -44,9 +45,18 @@ def committed_epoch(spark: SparkSession, state_dir: str) -> int:
     return -1 if row["e"] is None else int(row["e"])
 
 
-def _log(spark: SparkSession, state_dir: str, below: int) -> DataFrame | None:
+def _bucket() -> F.Column:
+    """The part of the log that holds a sale."""
+    return F.pmod(F.xxhash64("sale_id"), F.lit(LOG_BUCKETS)).cast("int")
+
+
+def _log(spark: SparkSession, state_dir: str, below: int, keys: DataFrame | None = None) -> DataFrame | None:
+    """Logged versions of earlier batches; with ``keys``, from the parts alone that hold those sales."""
     log = _read(spark, f"{state_dir}/log")
-    return None if log is None else log.filter(F.col("epoch") < below)
+    if log is None:
+        return None
+    log = log.filter(F.col("epoch") < below)
+    return log if keys is None else log.filter(F.col("bucket").isin([r[0] for r in keys.select(_bucket()).distinct().collect()]))
 
 
 def _latest(log: DataFrame) -> DataFrame:
@@ -63,7 +73,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, cinemas: Data
         return
     incoming = S.latest_versions(S.settlements(batch)).persist()
     keys = incoming.select("sale_id")
-    log = _log(spark, state_dir, epoch)
+    log = _log(spark, state_dir, epoch, keys)
     if log is not None:
         log = log.filter(F.col("epoch") <= done)
     if log is None:
@@ -76,8 +86,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch: int, cinemas: Data
                    .filter(F.col("__stored_at").isNull() | (F.col("loaded_at") > F.col("__stored_at")))
                    .drop("__stored_at"))
     checked = S.validate(winners, cinemas).persist()
-    (checked.select(*_LOG_COLUMNS).withColumn("epoch", F.lit(epoch).cast("bigint"))
-     .write.mode("overwrite").parquet(f"{state_dir}/log/epoch={epoch}"))
+    (checked.select(*_LOG_COLUMNS, _bucket().alias("bucket")).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{state_dir}/log/epoch={epoch}"))
     added = (S.clean_rows(checked)
              .select("cinema_id", "ticket_type", "ticket_date", F.col("qty").cast("bigint").alias("d_qty"),
                      F.col("total_amount").alias("d_amount"), F.lit(1).cast("bigint").alias("d_n")))

@@ -126,12 +126,12 @@ def test_write_back_rejects_conflicts(spark):
 
 def test_offers_reach_the_review_table(spark, scratch):
     table = f"{scratch}/table"
-    review_jobs.store_reviews(spark, enriched_fixture(spark), table)
+    review_jobs.review_table(spark, table).replace(enriched_fixture(spark))
     run = lambda: {r.review_id: r for r in review_jobs.offer_backfill(
-        spark, review_jobs.read_snapshot(spark, table, "reviews"), "m1", f"{scratch}/offers",
+        spark, review_jobs.review_table(spark, table).read(), "m1", f"{scratch}/offers",
         G.DeterministicTestBackend(), table_dir=table).collect()}
     first = run()
-    stored = {r.review_id: r.offer for r in review_jobs.read_snapshot(spark, table, "reviews").collect()}
+    stored = {r.review_id: r.offer for r in review_jobs.review_table(spark, table).read().collect()}
     assert stored == {i: r.offer for i, r in first.items()} and None not in stored.values()
     assert run() == first and [i for i, r in first.items() if r.had_offer] == [3]
 
