@@ -52,6 +52,23 @@ def forecast_exogenous(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return predict_seasonal_mean(model, score, coverage)
 
 
+def sales_anomalies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.99, min_days: int = 30) -> DataFrame:
+    """Recent days on which a series sold more or less than its pattern allows.
+
+    The pattern is the seasonal mean refined by the holiday flag. Series with fewer than
+    ``min_days`` observations are left out, since their spread says little, and days without known sales too.
+    """
+    _, train, score = model_windows(spark, data_dir, as_of)
+    model = fit_seasonal_mean(train, SERIES, extra_cols=["is_school_holiday_week"], on_error="skip")
+    spread = model.series.where(F.col("n_obs") >= min_days).select(*SERIES, "sigma")
+    actual = score.where(F.col("qty").isNotNull()).select(*SERIES, F.col("ml_date_point").alias("ts"), F.col("qty").alias("actual"))
+    rows = null_safe_join(null_safe_join(predict_seasonal_mean(model, score, coverage), actual, [*SERIES, "ts"]), spread, SERIES)
+    direction = F.when(F.col("actual") > F.col("upper_bound"), "high").when(F.col("actual") < F.col("lower_bound"), "low")
+    return rows.withColumn("direction", direction).where(F.col("direction").isNotNull()).select(
+        *SERIES, F.to_date("ts").alias("date_value"), "actual", "forecast", "lower_bound", "upper_bound", "direction",
+        F.when(F.col("sigma") > 0, (F.col("actual") - F.col("forecast")) / F.col("sigma")).alias("deviation"))
+
+
 def horizon_rows(series: DataFrame, steps: int, ts_col: str = "ml_date_point") -> DataFrame:
     """``steps`` future timestamps, one day apart, after the last timestamp of a series."""
     last = series.agg(F.max(ts_col).alias("__last"))

@@ -10,11 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import CALENDAR_PART_NAMES, DEFAULT_AS_OF, as_date, calendar_columns
+from marquee.functions.dates import DEFAULT_AS_OF, as_date, calendar_columns, ntz_literal
 from marquee.functions.stats import central_z
 from marquee.operators import learned as L
-from marquee.operators.model_store import ModelStore
 from marquee.operators.common import null_safe_join
+from marquee.operators.long_series import forecast_long_series
+from marquee.operators.model_store import ModelStore
 from marquee.operators.seasonal import (
     fit_seasonal_mean, fit_status, predict_seasonal_mean, scored_metrics, with_single_series)
 from marquee.operators.series_models import SeriesModels
@@ -202,6 +203,21 @@ def forecast_best_evaluate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     return fold_metrics(scored, SERIES)
 
 
+def long_series_forecast(spark: SparkSession, series: DataFrame, first, last, store_dir: str | None = None,
+                         coverage: float = 0.95) -> DataFrame:
+    """Forecast every hour from ``first`` to ``last``, trained on all earlier hours of ``series`` (ts, qty).
+
+    The model and the predictions are stored; ``actual`` is what the series says of an hour.
+    """
+    store_dir = store_dir or new_run_dir(spark, "long-series")
+    hours = spark.range(1).select(F.explode(F.sequence(ntz_literal(first), ntz_literal(last), F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    found = forecast_long_series(series.where(F.col("ts") < ntz_literal(first)), hours, store_dir, coverage)
+    actual = series.select("ts", F.col("qty").alias("actual"))
+    write_snapshot(spark, f"{store_dir}/predictions", {"predictions": found.join(actual, "ts", "left").select(
+        "ts", "actual", "forecast", "lower_bound", "upper_bound")})
+    return read_snapshot(spark, f"{store_dir}/predictions", "predictions")
+
+
 def refresh_forecasts(spark: SparkSession, train: DataFrame, folder: str) -> DataFrame:
     """Bring the boosted-tree models stored in ``folder`` up to date with the training rows, series by series."""
     return SeriesModels(spark, folder, SERIES).refresh(train, lambda rows: _fast(rows, SERIES))

@@ -602,6 +602,15 @@ SELECT cinema_id, CAST(rank AS INT) AS rank, word, u AS unhappy_reviews, h AS ha
        u / greatest(u_all, 1) - h / greatest(h_all, 1) AS gap
 FROM ranked WHERE rank <= 10"""
 
+REVIEW_TRANSLATE_TO_SQL = "WITH" + _TRANSLATED + r""",
+back AS (SELECT lower(word_en) AS en, min(word) AS word FROM glossary WHERE src_lang = 'fr' GROUP BY ALL),
+own AS (SELECT DISTINCT review_id, lower(regexp_replace(lang, '^\s+|\s+$', '', 'g')) AS lang_code, review FROM customer_reviews),
+runs AS (SELECT review_id, generate_subscripts(p, 1) AS i, unnest(p) AS run
+         FROM (SELECT review_id, regexp_extract_all(review_en, '\p{L}+|\P{L}+') AS p FROM translated WHERE review_en IS NOT NULL)),
+french AS (SELECT review_id, string_agg(coalesce(word, run), '' ORDER BY i) AS text FROM runs LEFT JOIN back ON lower(run) = en GROUP BY ALL)
+SELECT o.review_id, o.lang_code, CASE WHEN o.lang_code = 'fr' THEN o.review WHEN t.review_en = '' THEN '' ELSE f.text END AS translated
+FROM own o LEFT JOIN translated t USING (review_id) LEFT JOIN french f USING (review_id)"""
+
 DECLARED_SALES_LOAD_SQL = "WITH" + _CHECKED + r""",
 loads AS (SELECT 'clean' AS load_name, * FROM clean UNION ALL BY NAME SELECT 'raw' AS load_name, * FROM ticket_sales),
 nulls AS (SELECT load_name, count(*) - count(sale_id) AS sale_id, count(*) - count(cinema_id) AS cinema_id,
@@ -651,6 +660,7 @@ SELECT cinema_id, ticket_type, CAST(date_trunc('month', ticket_date) AS DATE) AS
 FROM clean GROUP BY ALL""")
 
 _EXTRA = {
+    "review_translate_to": REVIEW_TRANSLATE_TO_SQL,
     "review_complaint_words": REVIEW_COMPLAINT_WORDS_SQL,
     "declared_sales_load": DECLARED_SALES_LOAD_SQL,
     "sales_price_per_ticket": SALES_PRICE_PER_TICKET_SQL,

@@ -10,7 +10,7 @@ from marquee.operators import generation as G
 from marquee.operators import reviews as R
 from marquee.operators import text as TX
 from marquee.operators.chats import conversations
-from marquee.session import new_run_dir
+from marquee.session import checkpointed, new_run_dir
 from marquee.sources.keyed import KeyedTable
 from marquee.sources.tables import read_table
 
@@ -75,6 +75,28 @@ def text_translate(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "glossary"))
 
 
+def review_translate_to(spark: SparkSession, data_dir: str, target: str = "fr") -> DataFrame:
+    """Each review in the language ``target``: English, or a source language of the glossary.
+
+    A review in another language goes by way of English. The glossary is read backwards for
+    that, and of several words with one English meaning the first in code-point order is taken.
+    """
+    glossary, reviews = read_table(spark, data_dir, "glossary"), _distinct(spark, data_dir)
+    if target != "en" and glossary.where(F.col("src_lang") == target).isEmpty():
+        raise ValueError(f"the glossary has no language {target!r}")
+    english = TX.translate(reviews, "review_id", "review", "lang", glossary)
+    if target == "en":
+        return english.withColumnRenamed("review_en", "translated")
+    english = checkpointed(english)
+    back = (glossary.where(F.col("src_lang") == target).groupBy("src_lang", F.lower("word_en").alias("en"))
+            .agg(F.min("word").alias("word_en")).select("src_lang", F.col("en").alias("word"), "word_en"))
+    own = F.col("lang_code") == target
+    foreign = english.where(~own).select("review_id", F.col("review_en").alias("text"), F.lit(target).alias("lang"))
+    same = english.where(own).join(reviews.select("review_id", "review"), "review_id").select("review_id", F.col("review").alias("translated"))
+    found = TX.translate(foreign, "review_id", "text", "lang", back).select("review_id", F.col("text_en").alias("translated"))
+    return english.select("review_id", "lang_code").join(same.unionByName(found), "review_id", "left")
+
+
 def text_summarize(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """The two most representative sentences of each review, in their original order."""
     return TX.summarize(_distinct(spark, data_dir), "review_id", "review", k)

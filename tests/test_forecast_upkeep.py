@@ -82,3 +82,37 @@ def test_stored_metrics_are_those_of_the_backtests(spark, sf0001, scratch):
         errors = [(abs(mean(d.weekday()) - y), y) for d, y in test]
         assert seniors[fold][1:6] == (None, "Senior", fold, start, len(test))
         assert seniors[fold][6:8] == pytest.approx((np.mean([e / abs(y) for e, y in errors if y]), np.mean([e for e, _ in errors])))
+
+
+def test_a_long_series_is_learned_by_all_tasks(spark, scratch):
+    """A made-up hourly series with a daily and a weekly pattern."""
+    hours = spark.range(24 * 500).select(
+        (F.lit("2022-01-03 00:00:00").cast("timestamp_ntz") + F.make_interval(hours=F.col("id").cast("int"))).cast("timestamp_ntz").alias("ts"), "id")
+    day, hour = (F.col("id") / 24).cast("int"), F.col("id") % 24
+    series = hours.select("ts", (hour * 3 + F.when(day % 7 >= 5, 40).otherwise(0) + F.xxhash64("id") % 4).cast("bigint").alias("qty"))
+    first, last = dt.datetime(2023, 5, 1), dt.datetime(2023, 5, 21, 23)
+    run = lambda rows, name: {r["ts"]: tuple(r)[1:] for r in learned_jobs.long_series_forecast(spark, rows, first, last, f"{scratch}/{name}").collect()}
+    found = run(series, "a")
+    errors = [abs(forecast - actual) for actual, forecast, _, _ in found.values() if actual is not None]
+    assert len(found) == 21 * 24 and np.mean(errors) < 6 and all(low <= f <= high for _, f, low, high in found.values())
+    changed = run(series.withColumn("qty", F.when(F.col("ts") < F.lit(first).cast("timestamp_ntz"), F.col("qty")).otherwise(0)), "b")
+    assert {t: r[1:] for t, r in changed.items()} == {t: r[1:] for t, r in found.items()}
+
+
+def test_days_far_off_their_pattern_are_listed(spark, scratch):
+    """Sales made up for the test: 20 tickets a day, one day with 90, one with none known, and a short series."""
+    from decimal import Decimal
+    from marquee.sources.tables import SCHEMAS
+    start, rows = dt.date(2024, 6, 1), []
+    for i in range(273):
+        day = start + dt.timedelta(days=i)
+        qty = 90 if day == dt.date(2025, 2, 10) else 20 + i % 3
+        if day != dt.date(2025, 2, 12):
+            rows.append((i, 1, day, "Adult", qty, Decimal(qty), dt.datetime(2025, 3, 1)))
+        if i > 235:
+            rows.append((1000 + i, 2, day, "Adult", 900 if i == 260 else 5 + i % 2, Decimal(5), dt.datetime(2025, 3, 1)))
+    spark.createDataFrame(rows, SCHEMAS["ticket_sales"]).write.parquet(f"{scratch}/ticket_sales.parquet")
+    spark.createDataFrame([(c, "C", "T", None, 1, None) for c in (1, 2)], SCHEMAS["cinemas"]).write.parquet(f"{scratch}/cinemas.parquet")
+    found = forecast_jobs.sales_anomalies(spark, scratch).collect()
+    assert [(r["cinema_id"], r["date_value"], r["actual"], r["direction"]) for r in found] == [(1, dt.date(2025, 2, 10), 90, "high")]
+    assert 20 <= found[0]["forecast"] <= 22 and found[0]["deviation"] > 50

@@ -49,6 +49,7 @@ JOBS = {
     "review_labels": review_jobs.review_labels,
     "review_sentiment_by_cinema": review_jobs.review_sentiment_by_cinema,
     "text_extract_answer": review_jobs.text_extract_answer,
+    "review_translate_to": review_jobs.review_translate_to,
     "review_complaint_words": review_jobs.review_complaint_words,
     "declared_sales_load": sales_jobs.declared_sales_load,
     "sales_price_per_ticket": sales_jobs.sales_price_per_ticket,
