@@ -36,6 +36,12 @@ class Model(NamedTuple):
     """Of a document's measures."""
 
 
+def lower_case(text: str | None) -> str:
+    """``text`` in lower case, each character in its place; one whose small form is longer stays as it is."""
+    lower = (text or "").lower()
+    return lower if len(lower) == len(text or "") else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def word_features(words: Words, which: np.ndarray) -> np.ndarray:
     """Hashes of the word, its beginnings and its ends, for the words at ``which``."""
     data = np.frombuffer(words.buffer, np.uint8)
@@ -191,39 +197,42 @@ def learn(df: DataFrame, labels: DataFrame, sample_rows: int = 2500, key: str =
     place = F.pmod(F.xxhash64("k"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = known.where(place < F.when(F.col("toxic"), share[True]).otherwise(share[False]))
     # About two times ``sample_rows`` keys, so that texts stay where they are; repeated keys give one text.
-    sample = (df.select(F.col(key).alias("k"), F.lower(text).alias("text")).join(F.broadcast(chosen), "k")
+    sample = (df.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(chosen), "k")
               .groupBy("k", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("k"))
     toxic = np.array(sample["toxic"].to_pylist(), bool)
-    return fit(sample["text"].to_pylist(), toxic, np.where(toxic, 1 / share[True], 1 / share[False]))
+    return fit([lower_case(t) for t in sample["text"].to_pylist()], toxic, np.where(toxic, 1 / share[True], 1 / share[False]))
 
 
 def score(df: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``score`` (0 to 1) and ``spans`` for every row of ``df``.
 
-    ``spans`` holds start, end (characters, end excluded) and probability of runs of
+    ``spans`` holds start, end (characters of the text as it is, end excluded) and probability of runs of
     words that are likelier toxic than not. Empty and null texts get the score of a
     text without toxic words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1):
-            words = split_words(batch.column(1).to_pylist(), PUNCTUATION)
+            texts = [lower_case(t) for t in batch.column(1).to_pylist()]
+            words = split_words(texts, PUNCTUATION)
             tags = tag(words, model)
             scores = 1 / (1 + np.exp(-np.clip(measures(words, tags) @ model.score, -30, 30)))
             spans: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            starts = np.cumsum([0, *((len((t or "").encode("utf-8", "replace")) + 1) for t in batch.column(1).to_pylist())])
+            # Characters before each byte of the block, and before each text.
+            before = np.concatenate([[0], np.cumsum((np.frombuffer(words.buffer, np.uint8) & 0xC0) != 0x80)])
+            first = np.cumsum([0, *(len(t) + 1 for t in texts)])
             last = -2
             for i in np.flatnonzero(tags > 0.5).tolist():
                 row = words.row[i]
-                from_start = lambda at: len(words.buffer[starts[row]:at].decode("utf-8", "replace"))
+                start, end = before[words.start[i]] - first[row], before[words.end[i]] - first[row]
                 if last == i - 1 and spans[row]:
-                    spans[row][-1].update(end=from_start(words.end[i]), probability=max(spans[row][-1]["probability"], tags[i]))
+                    spans[row][-1].update(end=end, probability=max(spans[row][-1]["probability"], tags[i]))
                 else:
-                    spans[row].append({"start": from_start(words.start[i]), "end": from_start(words.end[i]), "probability": tags[i]})
+                    spans[row].append({"start": start, "end": end, "probability": tags[i]})
                 last = i
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(spans, kind)], ["key", "score", "spans"])
 
     kind = df.schema[key].dataType.simpleString()
-    rows = df.select(F.col(key).alias("key"), F.lower(text).alias("text"))
+    rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"key {kind}, score double, spans array<struct<start:int,end:int,probability:double>>") \
         .withColumnRenamed("key", key)
