@@ -24,17 +24,22 @@ NOTICES = (
     ("apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("ofl", "Permission is hereby granted, free of charge, to any person obtaining a copy of this Font Software"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
 #: Words that tell one licence from another: a block must hold all of these that its notice has.
-NAMES = frozenset(("apache", "mit", "gnu", "mozilla", "creative", "commons", "attribution", "cc", "by", "nc"))
+NAMES = frozenset(("apache", "mit", "gnu", "mozilla", "creative", "commons", "attribution", "cc", "by", "nc",
+                   "noncommercial", "sharealike", "noderivatives", "font"))
 
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BLOCK_END = r"(?<=[.!?;])\s+|\n\s*\n"
@@ -66,10 +71,17 @@ def _table(spark, rows: list[tuple], schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(values))
 
 
+def rivals(sets: list[tuple[str, list[str]]], containment: float) -> list[list[int]]:
+    """For each notice, those of other licences whose words nearly include its own, so that both match one text."""
+    return [[j for j, (other, more) in enumerate(sets) if other != label and len(set(words) & set(more)) >= containment * len(words)]
+            for label, words in sets]
+
+
 def similar_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], containment: float) -> DataFrame:
     """``h1``, ``h2`` (identity of a text), ``label`` and ``share`` of each matching notice.
 
-    ``texts`` has h1, h2, text and words (see ``_words``).
+    ``texts`` has h1, h2, text and words (see ``_words``). Where a block matches two notices
+    of which one nearly includes the other, the one with more words in the block counts.
     """
     sets = [(label, _plain_words(text)) for label, text in notices]
     vocabulary = sorted({w for _, words in sets for w in words})
@@ -77,14 +89,15 @@ def similar_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
     counts = dict(texts.select(F.explode(F.array_intersect(F.split("words", " "), known)).alias("word"))
                   .groupBy("word").count().collect())
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-    index, least = [], {}
+    index, least, against = [], {}, rivals(sets, containment)
     for number, (label, words) in enumerate(sets):
         order = sorted(rank[w] for w in words)
         need = ceil(containment * len(order) - 1e-9)
         least[number] = need
         names = F.array(*(F.lit(rank[w]) for w in words if w in NAMES)).cast("array<int>")
-        index += [(r, at, number, label, len(order), need, order, names) for at, r in enumerate(order[: len(order) - need + 1])]
-    entries = _table(texts.sparkSession, index, "word, at, notice, label, size, need, ranks, names")
+        other = F.array(*map(F.lit, against[number])).cast("array<int>")
+        index += [(r, at, number, label, len(order), need, order, names, other) for at, r in enumerate(order[: len(order) - need + 1])]
+    entries = _table(texts.sparkSession, index, "word, at, notice, label, size, need, ranks, names, rivals")
 
     rare = sorted({row[0] for row in index})
     by_rank = sorted(rank, key=rank.get)
@@ -102,7 +115,10 @@ def similar_notices(texts: DataFrame, notices: tuple[tuple[str, str], ...], cont
              .dropDuplicates(["h1", "h2", "block", "notice"]))
     common = F.size(F.array_intersect("held", "ranks"))
     named = F.size(F.array_except("names", "held")) == 0
-    return pairs.where((common >= F.col("need")) & named).select("h1", "h2", "label", (common / F.col("size")).alias("share"))
+    match = F.struct("notice", "label", "rivals", common.alias("common"), (common / F.col("size")).alias("share"))
+    matches = pairs.where((common >= F.col("need")) & named).groupBy("h1", "h2", "block").agg(F.collect_list(match).alias("m"))
+    closest = F.filter("m", lambda x: ~F.exists("m", lambda y: F.array_contains(x["rivals"], y["notice"]) & (y["common"] > x["common"])))
+    return matches.select("h1", "h2", F.explode(closest).alias("x")).select("h1", "h2", "x.label", "x.share")
 
 
 def scan(df: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, containment: float = 0.8,

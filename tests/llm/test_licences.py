@@ -20,11 +20,14 @@ def plain(text, share=0.8):
             found[label] = 1.0
     base = sorted(found)
     for block in re.split(r"(?<=[.!?;])\s+|\n\s*\n", text or ""):
+        held, matches = set(words(block)), []
         for label, notice in licences.NOTICES:
             want = set(words(notice))
-            part = len(want & set(words(block))) / len(want)
-            if part >= share and want & licences.NAMES <= set(words(block)):
-                found[label] = max(part, found.get(label, 0))
+            if len(want & held) >= share * len(want) and want & licences.NAMES <= held:
+                matches.append((label, want))
+        for label, want in matches:
+            if not any(other != label and len(want & more) >= share * len(want) and len(more & held) > len(want & held) for other, more in matches):
+                found[label] = max(len(want & held) / len(want), found.get(label, 0))
     return (len(w), len(places), min(places, default=None), max(places, default=None), ",".join(base), ",".join(sorted(found)),
             round(max(found.values(), default=0.0), 9))
 
@@ -32,7 +35,11 @@ def plain(text, share=0.8):
 def test_other_licences_do_not_match_short_notices(spark):
     texts = {"Released under the BSD License": "", "Released under the MIT License": "mit", "Licensed under CC BY 4.0": "cc-by",
              "Licensed under CC BY-SA 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
-             "Licensed under the Mozilla License, Version 2.0": ""}
+             "Licensed under the Mozilla License, Version 2.0": "",
+             "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+             "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this font software": "ofl",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit"}
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert [r["labels"] for r in licences.scan(df).orderBy("doc_id").collect()] == list(texts.values())
 
