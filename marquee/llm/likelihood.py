@@ -1,9 +1,14 @@
 """Log-probability of texts under a bigram model.
 
-Counts of words and of pairs of words are exact: each block of documents keeps its
-distinct words and pairs, their counts are summed across blocks in groups by hash,
-and the sums return to the blocks. Pair counts return as levels, powers of two, of
-one byte each. No task and no broadcast holds the pairs of all texts.
+Counts of words are exact. Counts of pairs of words are kept as levels, powers of
+two, in a log-frequency Bloom filter: a pair of level n is entered n times, once
+with each level up to its own, and its level is read back by probing one level
+after the other until one is absent. A level is never read too low, and too high
+only at a set error rate, because the filter's size follows from the counted pairs.
+
+The filter is cut into segments by the pairs' hashes. Together they are broadcast
+while they are small. Beyond that each segment answers the probes of all texts in
+a task of its own, with the same results.
 """
 
 from __future__ import annotations
@@ -22,6 +27,10 @@ from marquee.session import new_run_dir
 BLOCK_TEXT = 6_000_000
 #: Distinct words of blocks, and pairs of words, that one task sums.
 GROUP_ENTRIES = 2_000_000
+#: Size up to which the filters of pairs are sent whole to every worker.
+BROADCAST_BYTES = 64 << 20
+#: Levels of counts below 2^63.
+LEVELS = 63
 #: The end of a text, which is also what its first word follows.
 END = np.uint64(0x5BD1E995_1B873593)
 #: Candidate weights of the pair model; the best on texts it has not seen is used.
@@ -107,22 +116,27 @@ def _unpacked(small: pa.ChunkedArray, large: pa.ChunkedArray) -> np.ndarray:
     return counts
 
 
-def _pair_rows(segments: int):
-    """A block's distinct pairs by segment: 32 bits of each, and its counts in learned and in tuning texts."""
+def _by_segment(pairs: np.ndarray, segments: int) -> list[tuple[int, slice]]:
+    """The segments that sorted pairs fall into, each with its slice of them."""
     shift = np.uint64(64 - segments.bit_length() + 1)
+    cuts = np.searchsorted(pairs, np.arange(1, segments, dtype=np.uint64) << shift)
+    edges = [0, *cuts.tolist(), len(pairs)]
+    return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
 
+
+def _learned_pairs(segments: int):
+    """A block's distinct pairs by segment, with their counts in learned and in tuning texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, hashes, codes, sizes, learns, tunes in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs, number = np.unique(_pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32)), return_inverse=True)
-                learned, tuned = (np.bincount(number[np.repeat(np.array(use, bool), sizes)], minlength=len(pairs)) for use in (learns, tunes))
-                cuts = np.searchsorted(pairs, np.arange(1, segments, dtype=np.uint64) << shift)
-                edges = np.concatenate([[0], cuts, [len(pairs)]])
-                filled = np.flatnonzero(np.diff(edges))
-                parts = [slice(edges[i], edges[i + 1]) for i in filled]
-                columns = zip(*((pairs[p].astype(np.uint32).tobytes(), *_packed(learned[p]), *_packed(tuned[p])) for p in parts))
-                yield pa.RecordBatch.from_arrays([pa.array([block] * len(filled), pa.int64()), pa.array(filled), *map(pa.array, columns)],
-                                                 ["block", "part", "pairs", "learned", "learned_large", "tuned", "tuned_large"])
+            for hashes, codes, sizes, learns, tunes in zip(*(c.to_pylist() for c in batch.columns)):
+                found = _pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32))
+                learn, tune = (np.repeat(np.array(use, bool), sizes) for use in (learns, tunes))
+                pairs, number = np.unique(found[learn | tune], return_inverse=True)
+                learned, tuned = (np.bincount(number[use[learn | tune]], minlength=len(pairs)) for use in (learn, tune))
+                rows = [(part, pairs[at].tobytes(), *_packed(learned[at]), *_packed(tuned[at])) for part, at in _by_segment(pairs, segments)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))],
+                                                     ["part", "pairs", "learned", "learned_large", "tuned", "tuned_large"])
     return run
 
 
@@ -131,18 +145,90 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1].astype(np.uint8)
 
 
-def _sum_pairs(table: pa.Table) -> pa.Table:
-    """Level of each pair for every block that has it, without and with the tuning texts."""
-    _, codes = distinct(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint32))
-    learned, tuned = (np.bincount(codes, _unpacked(table[c], table[f"{c}_large"])) for c in ("learned", "tuned"))
-    cuts = np.cumsum([len(p) // 4 for p in table["pairs"].to_pylist()])[:-1]
-    trial, final = ([x.tobytes() for x in np.split(_level(total)[codes], cuts)] for total in (learned, learned + tuned))
-    return pa.table({"block": table["block"], "part": table["part"], "trial": trial, "final": final})
+def _bit(pairs: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    """Where a probe for one level of each pair looks in a filter of ``size`` bits."""
+    return mix(pairs + mix(np.array([(level << 8) + probe], np.uint64))) % np.uint64(size)
+
+
+def filter_of(pairs: np.ndarray, levels: np.ndarray, probes: int) -> bytes:
+    """A Bloom filter of the pairs' levels, half full, so that an absent entry passes once in 2^probes."""
+    size = 64 * (1 + int(levels.sum(dtype=np.int64) * probes / np.log(2)) // 64)
+    bits = np.zeros(size, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        entered = pairs[levels >= level]
+        for probe in range(probes):
+            bits[_bit(entered, level, probe, size)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def levels_in(held: bytes, pairs: np.ndarray, probes: int) -> np.ndarray:
+    """The level of each pair: the number of levels found before the first that is absent."""
+    bits, found, left = np.frombuffer(held, np.uint8), np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
+    for level in range(1, LEVELS + 1):
+        for probe in range(probes):
+            at = _bit(pairs[left], level, probe, 8 * len(bits))
+            left = left[(bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+        if not len(left):
+            break
+        found[left] = level
+    return found
+
+
+def _build_segment(probes: int):
+    """The segment's filters of pairs, without and with the tuning texts."""
+    def run(table: pa.Table) -> pa.Table:
+        pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64)
+        first, codes = distinct(pairs)
+        learned, tuned = (np.bincount(codes, _unpacked(table[c], table[f"{c}_large"])) for c in ("learned", "tuned"))
+        trial, final = (filter_of(pairs[first], _level(total), probes) for total in (learned, learned + tuned))
+        return pa.table({"part": table["part"][:1], "trial": [trial], "final": [final]})
+    return run
+
+
+def _asked_pairs(segments: int):
+    """A block's distinct pairs by segment."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, hashes, codes in zip(*(c.to_pylist() for c in batch.columns)):
+                pairs = np.unique(_pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32)))
+                rows = [(block, part, pairs[at].tobytes()) for part, at in _by_segment(pairs, segments)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["block", "part", "pairs"])
+    return run
 
 
-def _score(groups: int, kinds: int, tokens: int):
+def _answer_segment(probes: int):
+    """Levels of the pairs that blocks ask one segment for."""
+    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        pairs = [np.frombuffer(p, np.uint64) for p in asked["pairs"].to_pylist()]
+        answers = {}
+        for kind in ("trial", "final"):
+            segment = held[kind][0].as_py() if len(held) else filter_of(np.zeros(0, np.uint64), np.zeros(0, np.uint8), probes)
+            answers[kind] = pa.array([levels_in(segment, p, probes).tobytes() for p in pairs], pa.binary())
+        return pa.table({"block": asked["block"], "part": asked["part"], **answers})
+    return run
+
+
+def _answered(row: dict, pairs: np.ndarray, kind: str) -> np.ndarray:
+    """Levels that the segments sent to a block, in the order of its pairs."""
+    return np.frombuffer(b"".join(t[kind] for t in sorted(row["pairs"], key=lambda t: t["part"])), np.uint8)
+
+
+def _probed(shared, segments: int, probes: int):
+    """Levels from filters that every worker holds."""
+    def levels(row: dict, pairs: np.ndarray, kind: str) -> np.ndarray:
+        found, held = np.zeros(len(pairs), np.uint8), shared.value[kind]
+        for part, at in _by_segment(pairs, segments):
+            if part in held:
+                found[at] = levels_in(held[part], pairs[at], probes)
+        return found
+    return levels
+
+
+def _score(groups: int, kinds: int, tokens: int, levels):
     """Per text: tokens, known tokens, the score by word counts alone, and the score under each weight.
 
+    ``levels`` gives the levels of a block's distinct pairs from one of the two filters.
+
     Texts for tuning also get scores by the pairs of the other texts alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,14 +246,15 @@ def _score(groups: int, kinds: int, tokens: int):
                 before[1:], before[0] = word[:-1], count[codes[-1]]
                 chance = (word + 1) / (tokens + kinds + 1)
                 base = np.bincount(text, np.log10(chance), n)
-                _, number = np.unique(_pairs(hashes, codes), return_inverse=True)
-                pairs = sorted(row["pairs"], key=lambda t: t["part"])
+                pairs, number = np.unique(_pairs(hashes, codes), return_inverse=True)
 
                 def weighted(kind: str, use: np.ndarray) -> np.ndarray:
-                    level = np.frombuffer(b"".join(t[kind] for t in pairs), np.uint8)[number]
-                    paired = np.flatnonzero(use & (level > 0))
+                    level = levels(row, pairs, kind)[number]
+                    # A pair with a word that was never learned can't have been learned either.
+                    seen = (level > 0) & (word > 0) & (before > 0)
+                    paired = np.flatnonzero(use & seen)
                     follows = np.minimum(2.0 ** (level[paired] - 1.0), np.minimum(word, before)[paired]) / before[paired]
-                    alone = np.bincount(text[use & (before > 0) & (level == 0)], minlength=n)
+                    alone = np.bincount(text[use & (before > 0) & ~seen], minlength=n)
                     return np.stack([base + alone * np.log10(1 - weight) + np.bincount(
                         text[paired], np.log10((1 - weight) + weight * follows / chance[paired]), n) for weight in WEIGHTS], axis=1)
 
@@ -181,7 +268,7 @@ def _score(groups: int, kinds: int, tokens: int):
     return run
 
 
-def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_id", text: str = "text", probes: int = 8) -> DataFrame:
     """Score every row of ``df`` with word and pair counts of the rows that ``learn`` marks.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end
@@ -190,7 +277,7 @@ def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_
     counts plus one) and ``score`` (log10 with pairs). Rows that ``tune`` marks among the
     learned ones decide how much weight pairs get: they are scored by the pairs of the
     others for that, and their own pairs count in ``score``. Without such rows pairs get
-    no weight.
+    no weight. A pair never seen reads as seen once in 2^``probes``.
     """
     rows = df.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                      F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(tune, F.lit(False)).alias("tune"))
@@ -207,16 +294,25 @@ def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_
     kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     segments = 1 << max(5, (all_tokens // GROUP_ENTRIES).bit_length())
-    levels = (held.select("block", "hashes", "codes", "sizes", "pairs", "tune")
-              .mapInArrow(_pair_rows(segments), ("block bigint, part bigint, pairs binary, learned binary, learned_large binary, "
-                                                 "tuned binary, tuned_large binary"))
-              .groupBy("part").applyInArrow(_sum_pairs, "block bigint, part bigint, trial binary, final binary")
-              .groupBy("block").agg(F.collect_list(F.struct("part", "trial", "final")).alias("pairs")))
+    filters = _stored(held.select("hashes", "codes", "sizes", "pairs", "tune")
+                      .mapInArrow(_learned_pairs(segments), ("part bigint, pairs binary, learned binary, learned_large binary, "
+                                                             "tuned binary, tuned_large binary"))
+                      .groupBy("part").applyInArrow(_build_segment(probes), "part bigint, trial binary, final binary"), "pair-filters")
+    size = filters.agg(F.coalesce(F.sum(F.octet_length("trial") + F.octet_length("final")), F.lit(0))).first()[0]
     parts = totals.groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias("parts"))
-    scored = _stored(held.select("block", "keys", "tune", "sizes", "codes", "hashes").join(parts, "block").join(levels, "block")
-                     .mapInArrow(_score(groups, kinds, tokens), (
-                         f"key {kind}, tune boolean, n_tokens bigint, n_known bigint, base_score double, scores array<double>, trials array<double>")),
-                     "scores")
+    texts = held.select("block", "keys", "tune", "sizes", "codes", "hashes").join(parts, "block")
+    if size <= BROADCAST_BYTES:
+        rows = filters.collect()
+        shared = df.sparkSession.sparkContext.broadcast({kind: {r["part"]: bytes(r[kind]) for r in rows} for kind in ("trial", "final")})
+        levels = _probed(shared, segments, probes)
+    else:
+        answers = (held.select("block", "hashes", "codes").mapInArrow(_asked_pairs(segments), "block bigint, part bigint, pairs binary")
+                   .groupBy("part").cogroup(filters.groupBy("part"))
+                   .applyInArrow(_answer_segment(probes), "block bigint, part bigint, trial binary, final binary")
+                   .groupBy("block").agg(F.collect_list(F.struct("part", "trial", "final")).alias("pairs")))
+        texts, levels = texts.join(answers, "block"), _answered
+    scored = _stored(texts.mapInArrow(_score(groups, kinds, tokens, levels), (
+        f"key {kind}, tune boolean, n_tokens bigint, n_known bigint, base_score double, scores array<double>, trials array<double>")), "scores")
     sums = scored.where("tune").agg(*(F.sum(F.get("trials", F.lit(i))).alias(f"w{i}") for i in range(len(WEIGHTS)))).first()
     best = max(range(len(WEIGHTS)), key=lambda i: sums[i]) if sums[0] is not None else 0
     return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,18 +60,35 @@ def plain_scores(rows, counted, scored):
     return found
 
 
-def test_all_pairs_count(spark):
-    """Made-up texts: many pairs occur once, and some only in the texts for tuning."""
+@pytest.mark.parametrize("broadcast_bytes", [likelihood.BROADCAST_BYTES, 0])
+def test_all_pairs_count(spark, monkeypatch, broadcast_bytes):
+    """Made-up texts: many pairs occur once, and some only in the texts for tuning.
+
+    With 40 probes the filter makes no errors here, so that scores equal those of exact counts.
+    """
+    monkeypatch.setattr(likelihood, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(3)
     rows = [(i, " ".join(f"w{(7 * k + i % 11) % 90} v{rng.randrange(40)}" for k in range(rng.randint(5, 40)))) for i in range(150)]
     df = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
-    found = {r["doc_id"]: r["score"] for r in likelihood.log_probability(df, F.col("doc_id") % 5 != 2, F.col("doc_id") % 5 == 3).collect()}
+    found = {r["doc_id"]: r["score"] for r in likelihood.log_probability(df, F.col("doc_id") % 5 != 2, F.col("doc_id") % 5 == 3, probes=40).collect()}
     trials = plain_scores(rows, lambda k: k % 5 not in (2, 3), lambda k: k % 5 == 3)
     best = max(range(len(trials)), key=lambda i: sum(trials[i].values()))
     assert best > 0
     assert found == pytest.approx(plain_scores(rows, lambda k: k % 5 != 2, lambda k: True)[best])
 
 
+def test_levels_are_never_low_and_seldom_high():
+    rng = np.random.default_rng(4)
+    pairs = rng.integers(0, 2**64, 200_000, dtype=np.uint64)
+    levels = np.minimum(rng.geometric(0.7, 100_000), 40).astype(np.uint8)
+    held = likelihood.filter_of(pairs[:100_000], levels, 8)
+    assert len(held) * 8 < 12 * levels.sum()
+    read = likelihood.levels_in(held, pairs, 8)
+    assert (read[:100_000] >= levels).all()
+    assert (read[:100_000] > levels).mean() < 1.3 / 256 and (read[100_000:] > 0).mean() < 1.3 / 256
+    assert not likelihood.levels_in(likelihood.filter_of(pairs[:0], levels[:0], 8), pairs, 8).any()
+
+
 def test_odd_rows(odd, empty):
     found = likelihood.log_probability(odd, F.col("lang") == "en", F.lit(False)).collect()
     assert len(found) == odd.count() and all(r["score"] == r["base_score"] for r in found)
