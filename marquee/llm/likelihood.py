@@ -7,8 +7,9 @@ after the other until one is absent. A level is never read too low, and too high
 only at a set error rate, because the filter's size follows from the counted pairs.
 
 The filter is cut into segments by the pairs' hashes. Together they are broadcast
-while they are small. Beyond that each segment answers the probes of all texts in
-a task of its own, with the same results.
+if the number of tokens proves them small. Otherwise the pairs of all texts go to
+their segments once, and each is filled and probed in a task of its own, with the
+same results.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from marquee.session import new_run_dir
 BLOCK_TEXT = 6_000_000
 #: Distinct words of blocks, and pairs of words, that one task sums.
 GROUP_ENTRIES = 2_000_000
+#: Bytes kept of a pair's hash within its segment, which few pairs share.
+PAIR_BYTES = 5
 #: Size up to which the filters of pairs are sent whole to every worker.
 BROADCAST_BYTES = 64 << 20
 #: Levels of counts below 2^63.
@@ -43,6 +46,15 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _planes(codes: np.ndarray) -> bytes:
+    """Numbers with their lowest bytes first, then the next ones: the high bytes, mostly zero, compress well."""
+    return codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _codes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block: its distinct words, their training counts, and every text as word numbers."""
     for number, batch in enumerate(blocks(batches, 1, BLOCK_TEXT)):
@@ -61,7 +73,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "block": pa.array([(TaskContext.get().partitionId() << 32) + number]),
             "keys": pa.array([batch.column(0).to_pylist()], pa.list_(batch.column(0).type)),
             "pairs": [(learns & ~tunes).tolist()], "tune": [(learns & tunes).tolist()], "sizes": [(sizes + 1).tolist()],
-            "codes": [codes.astype(np.int32).tobytes()], "hashes": [hashes[first].tobytes()],
+            "codes": [_planes(codes)], "hashes": [hashes[first].tobytes()],
             "counts": [counts.astype(np.int64).tobytes()], "kinds": [len(first)], "tokens": [len(codes)]}
         yield pa.RecordBatch.from_pydict(row)
 
@@ -124,19 +136,32 @@ def _by_segment(pairs: np.ndarray, segments: int) -> list[tuple[int, slice]]:
     return [(i, slice(a, b)) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
 
 
-def _learned_pairs(segments: int):
+def _short(pairs: np.ndarray) -> bytes:
+    return pairs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+
+
+def _whole(short: bytes) -> np.ndarray:
+    pairs = np.zeros((len(short) // PAIR_BYTES, 8), np.uint8)
+    pairs[:, :PAIR_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, PAIR_BYTES)
+    return pairs.view("<u8").ravel()
+
+
+def _pair_rows(segments: int, learned_only: bool):
     """A block's distinct pairs by segment, with their counts in learned and in tuning texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, codes, sizes, learns, tunes in zip(*(c.to_pylist() for c in batch.columns)):
-                found = _pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32))
+            for block, hashes, codes, sizes, learns, tunes in zip(*(c.to_pylist() for c in batch.columns)):
+                found = _pairs(np.frombuffer(hashes, np.uint64), _codes(codes))
                 learn, tune = (np.repeat(np.array(use, bool), sizes) for use in (learns, tunes))
-                pairs, number = np.unique(found[learn | tune], return_inverse=True)
-                learned, tuned = (np.bincount(number[use[learn | tune]], minlength=len(pairs)) for use in (learn, tune))
-                rows = [(part, pairs[at].tobytes(), *_packed(learned[at]), *_packed(tuned[at])) for part, at in _by_segment(pairs, segments)]
+                if learned_only:
+                    used = learn | tune
+                    found, learn, tune = found[used], learn[used], tune[used]
+                pairs, number = np.unique(found, return_inverse=True)
+                learned, tuned = (np.bincount(number[use], minlength=len(pairs)) for use in (learn, tune))
+                rows = [(block, part, _short(pairs[at]), *_packed(learned[at]), *_packed(tuned[at])) for part, at in _by_segment(pairs, segments)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))],
-                                                     ["part", "pairs", "learned", "learned_large", "tuned", "tuned_large"])
+                                                     ["block", "part", "pairs", "learned", "learned_large", "tuned", "tuned_large"])
     return run
 
 
@@ -174,37 +199,29 @@ def levels_in(held: bytes, pairs: np.ndarray, probes: int) -> np.ndarray:
     return found
 
 
-def _build_segment(probes: int):
-    """The segment's filters of pairs, without and with the tuning texts."""
-    def run(table: pa.Table) -> pa.Table:
-        pairs = np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64)
-        first, codes = distinct(pairs)
-        learned, tuned = (np.bincount(codes, _unpacked(table[c], table[f"{c}_large"])) for c in ("learned", "tuned"))
-        trial, final = (filter_of(pairs[first], _level(total), probes) for total in (learned, learned + tuned))
-        return pa.table({"part": table["part"][:1], "trial": [trial], "final": [final]})
-    return run
+def _fill(table: pa.Table, probes: int) -> tuple[np.ndarray, np.ndarray, dict[str, bytes]]:
+    """A segment's distinct pairs, their numbers by row, and its filters without and with the tuning texts."""
+    pairs = _whole(b"".join(table["pairs"].to_pylist()))
+    first, codes = distinct(pairs)
+    learned, tuned = (np.bincount(codes, _unpacked(table[c], table[f"{c}_large"])) for c in ("learned", "tuned"))
+    return pairs[first], codes, {kind: filter_of(pairs[first], _level(total), probes)
+                                 for kind, total in (("trial", learned), ("final", learned + tuned))}
 
 
-def _asked_pairs(segments: int):
-    """A block's distinct pairs by segment."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, hashes, codes in zip(*(c.to_pylist() for c in batch.columns)):
-                pairs = np.unique(_pairs(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32)))
-                rows = [(block, part, pairs[at].tobytes()) for part, at in _by_segment(pairs, segments)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["block", "part", "pairs"])
+def _filters(probes: int):
+    """One row for each segment: its two filters."""
+    def run(table: pa.Table) -> pa.Table:
+        return pa.table({"part": table["part"][:1], **{kind: [held] for kind, held in _fill(table, probes)[2].items()}})
     return run
 
 
-def _answer_segment(probes: int):
-    """Levels of the pairs that blocks ask one segment for."""
-    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
-        pairs = [np.frombuffer(p, np.uint64) for p in asked["pairs"].to_pylist()]
-        answers = {}
-        for kind in ("trial", "final"):
-            segment = held[kind][0].as_py() if len(held) else filter_of(np.zeros(0, np.uint64), np.zeros(0, np.uint8), probes)
-            answers[kind] = pa.array([levels_in(segment, p, probes).tobytes() for p in pairs], pa.binary())
-        return pa.table({"block": asked["block"], "part": asked["part"], **answers})
+def _answers(probes: int):
+    """Levels of each block's pairs, read from the filters of their segment."""
+    def run(table: pa.Table) -> pa.Table:
+        pairs, codes, held = _fill(table, probes)
+        cuts = np.cumsum([len(p) // PAIR_BYTES for p in table["pairs"].to_pylist()])[:-1]
+        return pa.table({"block": table["block"], "part": table["part"], **{
+            kind: [x.tobytes() for x in np.split(levels_in(held[kind], pairs, probes)[codes], cuts)] for kind in held}})
     return run
 
 
@@ -219,7 +236,7 @@ def _probed(shared, segments: int, probes: int):
         found, held = np.zeros(len(pairs), np.uint8), shared.value[kind]
         for part, at in _by_segment(pairs, segments):
             if part in held:
-                found[at] = levels_in(held[part], pairs[at], probes)
+                found[at] = levels_in(held[part], _whole(_short(pairs[at])), probes)
         return found
     return levels
 
@@ -235,7 +252,7 @@ def _score(groups: int, kinds: int, tokens: int, levels):
         for batch in batches:
             kind = batch.schema.field("keys").type.value_type
             for row in batch.to_pylist():
-                hashes, codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32)
+                hashes, codes = np.frombuffer(row["hashes"], np.uint64), _codes(row["codes"])
                 count = np.empty(len(hashes), np.int64)
                 totals = b"".join(t["totals"] for t in sorted(row["parts"], key=lambda t: t["part"]))
                 count[np.argsort(hashes % np.uint64(groups), kind="stable")] = np.frombuffer(totals, np.int64)
@@ -294,21 +311,18 @@ def log_probability(df: DataFrame, learn: Column, tune: Column, key: str = "doc_
     kinds, tokens = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     segments = 1 << max(5, (all_tokens // GROUP_ENTRIES).bit_length())
-    filters = _stored(held.select("hashes", "codes", "sizes", "pairs", "tune")
-                      .mapInArrow(_learned_pairs(segments), ("part bigint, pairs binary, learned binary, learned_large binary, "
-                                                             "tuned binary, tuned_large binary"))
-                      .groupBy("part").applyInArrow(_build_segment(probes), "part bigint, trial binary, final binary"), "pair-filters")
-    size = filters.agg(F.coalesce(F.sum(F.octet_length("trial") + F.octet_length("final")), F.lit(0))).first()[0]
+    # The levels of a pair are at most its count, so the tokens bound the size of both filters.
+    small = 2 * tokens * probes / np.log(2) / 8 <= BROADCAST_BYTES
+    pairs = held.select("block", "hashes", "codes", "sizes", "pairs", "tune").mapInArrow(_pair_rows(segments, small), (
+        "block bigint, part bigint, pairs binary, learned binary, learned_large binary, tuned binary, tuned_large binary")).groupBy("part")
     parts = totals.groupBy("block").agg(F.collect_list(F.struct("part", "totals")).alias("parts"))
     texts = held.select("block", "keys", "tune", "sizes", "codes", "hashes").join(parts, "block")
-    if size <= BROADCAST_BYTES:
-        rows = filters.collect()
+    if small:
+        rows = pairs.applyInArrow(_filters(probes), "part bigint, trial binary, final binary").collect()
         shared = df.sparkSession.sparkContext.broadcast({kind: {r["part"]: bytes(r[kind]) for r in rows} for kind in ("trial", "final")})
         levels = _probed(shared, segments, probes)
     else:
-        answers = (held.select("block", "hashes", "codes").mapInArrow(_asked_pairs(segments), "block bigint, part bigint, pairs binary")
-                   .groupBy("part").cogroup(filters.groupBy("part"))
-                   .applyInArrow(_answer_segment(probes), "block bigint, part bigint, trial binary, final binary")
+        answers = (pairs.applyInArrow(_answers(probes), "block bigint, part bigint, trial binary, final binary")
                    .groupBy("block").agg(F.collect_list(F.struct("part", "trial", "final")).alias("pairs")))
         texts, levels = texts.join(answers, "block"), _answered
     scored = _stored(texts.mapInArrow(_score(groups, kinds, tokens, levels), (

@@ -60,7 +60,7 @@ def plain_scores(rows, counted, scored):
     return found
 
 
-@pytest.mark.parametrize("broadcast_bytes", [likelihood.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [likelihood.BROADCAST_BYTES, -1])
 def test_all_pairs_count(spark, monkeypatch, broadcast_bytes):
     """Made-up texts: many pairs occur once, and some only in the texts for tuning.
 
