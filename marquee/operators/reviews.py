@@ -142,6 +142,23 @@ def complaint_words(enriched: DataFrame, lexicon: DataFrame, k: int = 10) -> Dat
                     (F.col("unhappy_reviews") / total["unhappy"] - F.col("happy_reviews") / total["happy"]).alias("gap")))
 
 
+def offer_fault(offer: F.Column, discount_pct: F.Column, epoch_seconds: F.Column) -> F.Column:
+    """The first promised term that an offer's text breaks, or null.
+
+    ``no_code``; ``several_codes`` that differ; ``bad_code``, which is not one to four
+    of A-Z and 0-9 before the review's epoch seconds; ``bad_discount``, where none or
+    another percentage is named. Codes and percentages may be repeated.
+    """
+    codes = F.array_distinct(F.regexp_extract_all(offer, F.lit("<([^<>]+)>"), 1))
+    code, ending = F.get(codes, F.lit(0)), epoch_seconds.cast("string")
+    prefix = F.substring(code, F.lit(1), F.length(code) - F.length(ending))
+    good_code = code.endswith(ending) & prefix.rlike(r"\A[A-Z0-9]{1,4}\z")
+    percentages = F.transform(F.regexp_extract_all(offer, F.lit("([0-9]+)%"), 1), lambda p: F.regexp_replace(p, "^0+(?=[0-9])", ""))
+    good_discount = (F.size(percentages) > 0) & F.forall(percentages, lambda p: p == discount_pct.cast("string"))
+    return (F.when(F.size(codes) == 0, "no_code").when(F.size(codes) > 1, "several_codes")
+            .when(~F.coalesce(good_code, F.lit(False)), "bad_code").when(~F.coalesce(good_discount, F.lit(False)), "bad_discount"))
+
+
 def review_details(enriched: DataFrame, review_ids: list[int]) -> DataFrame:
     """Chosen reviews with a 'name (email)' heading, a two-decimal score and an offer flag."""
     ids = sorted({int(i) for i in review_ids})

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import DEFAULT_AS_OF, as_date, iso_weekday
+from marquee.functions.stats import central_z
 from marquee.operators.common import null_safe_join
+from marquee.operators.hierarchy import UNIT, reconcile, roll_up
 from marquee.operators.model_store import ModelStore
 from marquee.operators.seasonal import (
     fit_seasonal_mean, scored_metrics, fit_table, predict_seasonal_mean, with_single_series)
@@ -16,6 +18,8 @@ from marquee.operators.series import training_window
 from marquee.plans.sales_jobs import (
     SERIES, model_windows, sales_enriched, scoring_set, senior_series, training_set)
 from marquee.session import checkpointed, new_run_dir
+from marquee.sources.snapshots import read_snapshot, write_snapshot
+from marquee.sources.tables import read_table
 
 
 def seasonal_mean_fit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -69,6 +73,36 @@ def sales_anomalies(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, cov
         F.when(F.col("sigma") > 0, (F.col("actual") - F.col("forecast")) / F.col("sigma")).alias("deviation"))
 
 
+def forecast_hierarchy_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, coverage: float = 0.95,
+                           out_dir: str | None = None) -> DataFrame:
+    """Daily tickets of every cinema, region and the whole chain, forecast so that the levels add up.
+
+    Each unit is forecast by its own mean for the weekday, in and out of school holidays;
+    then the levels are reconciled. Bounds come from each unit's own errors and need not
+    add up. A past day without sales counts as zero. The predictions are stored, and read back.
+    """
+    _, train, score = model_windows(spark, data_dir, as_of)
+    regions = read_table(spark, data_dir, "cinemas").select("cinema_id", "region")
+    calendar = ["ml_date_point", "day_of_week", "is_school_holiday_week"]
+    known = F.col("ml_date_point") < F.lit(as_date(as_of)).cast("timestamp_ntz")
+    daily = lambda rows: checkpointed(roll_up(
+        rows.withColumn("qty", F.when(known, F.coalesce("qty", F.lit(0)))).join(regions, "cinema_id"), calendar, "qty"))
+    train, score = daily(train), daily(score)
+    season = ["day_of_week", "is_school_holiday_week"]
+    cells = train.groupBy(*UNIT, *season).agg(F.avg("qty").alias("forecast"), F.var_pop("qty").alias("spread"), F.count("*").alias("days"))
+    mean = lambda column: F.sum(F.col(column) * F.col("days")) / F.sum("days")
+    units = cells.groupBy(*UNIT).agg(mean("spread").alias("variance"), mean("forecast").alias("mean"))
+    rows = null_safe_join(null_safe_join(score, units, UNIT), cells.select(*UNIT, *season, "forecast"), [*UNIT, *season], "left")
+    forecasts = checkpointed(rows.select(*UNIT, "ml_date_point", "qty", "variance", F.coalesce("forecast", "mean").alias("forecast")))
+    rows = null_safe_join(reconcile(forecasts, "ml_date_point"), forecasts.drop("forecast"), [*UNIT, "ml_date_point"])
+    half = central_z(coverage) * F.sqrt("variance")
+    out_dir = out_dir or new_run_dir(spark, "hierarchy-forecasts")
+    write_snapshot(spark, out_dir, {"predictions": rows.select(
+        *UNIT, F.to_date("ml_date_point").alias("date_value"), F.col("qty").alias("actual"), "forecast",
+        (F.col("forecast") - half).alias("lower_bound"), (F.col("forecast") + half).alias("upper_bound"))})
+    return read_snapshot(spark, out_dir, "predictions")
+
+
 def horizon_rows(series: DataFrame, steps: int, ts_col: str = "ml_date_point") -> DataFrame:
     """``steps`` future timestamps, one day apart, after the last timestamp of a series."""
     last = series.agg(F.max(ts_col).alias("__last"))

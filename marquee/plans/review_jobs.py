@@ -258,6 +258,45 @@ def review_offer_backfill(spark: SparkSession, data_dir: str, model: str | None
                           backend or G.DeterministicTestBackend(), table_dir=table_dir)
 
 
+def correct_offers(spark: SparkSession, enriched: DataFrame, model: str, store_dir: str, backend, seed: str = "offers") -> DataFrame:
+    """Check every offer in ``enriched`` against its terms, and have the faulty ones written anew.
+
+    An answer is stored only if it keeps the terms itself and quotes the review's own
+    code; otherwise its call counts as failed and is repeated in the next run. A
+    correction belongs to the terms it was written for: new terms call for a new one.
+    The offers themselves stay as they are.
+    """
+    terms = offer_terms_for(enriched, seed)
+    fault = R.offer_fault(F.col("offer"), F.col("discount_pct"), F.col("epoch_seconds"))
+    offers = (enriched.where(F.col("offer").isNotNull()).join(terms, "review_id")
+              .select("review_id", fault.alias("fault"), "discount_pct", "epoch_seconds", "offer_code",
+                      F.concat_ws("% ", F.col("discount_pct").cast("string"), "offer_code").alias("terms"),
+                      G.prompt_with_review(_offer_instruction(), F.coalesce("review_en", "review", F.lit(""))).alias("prompt")))
+    offers = checkpointed(offers)
+
+    def generate(pending: DataFrame) -> DataFrame:
+        answers = G.complete(pending.withColumn("model", F.lit(model)), "review_id", "model", "prompt", backend)
+        kept = R.offer_fault(F.col("response"), F.col("discount_pct"), F.col("epoch_seconds")).isNull() & F.contains("response", "offer_code")
+        facts = offers.select("review_id", "discount_pct", "epoch_seconds", "offer_code")
+        return answers.join(facts, "review_id").where(kept).select("review_id", F.col("response").alias("correction"))
+
+    faulty = offers.where(F.col("fault").isNotNull() & F.col("prompt").isNotNull())
+    written = G.backfill(spark, faulty, "review_id", store_dir, generate, "correction", version_col="terms")
+    current = F.when(F.col("fault").isNotNull(), F.col("correction")).alias("correction")
+    return offers.join(written, ["review_id", "terms"], "left").select("review_id", "fault", "discount_pct", "offer_code", current)
+
+
+def offer_correction_job(spark: SparkSession, data_dir: str, model: str | None = None, backend=None,
+                         store_dir: str | None = None) -> DataFrame:
+    """Offers that break the promised terms, each with a corrected one."""
+    models = G.completion_models(read_table(spark, data_dir, "llm_models"))
+    model = model or models[0]
+    if model not in models:
+        raise ValueError(f"{model!r} is not a completion model of the catalogue")
+    return correct_offers(spark, enriched_reviews(spark, data_dir), model, store_dir or new_run_dir(spark, "offer-corrections"),
+                          backend or G.QuotingTestBackend())
+
+
 # The same words for every model, so that only the models differ.
 FANOUT_INSTRUCTION = "Write back to the author of this review and include a voucher."
 

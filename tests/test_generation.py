@@ -145,3 +145,36 @@ def test_a_longer_chat_gets_a_new_reply(spark, scratch):
     short, long = reply(2), reply(3)
     assert [r.n_turns for r in short + long] == [2, 3] and short[0].reply != long[0].reply
     assert reply(3) == long
+
+
+class QuotingCounter(CountingBackend, G.QuotingTestBackend):
+    """Counts calls, and answers with the facts of the prompt."""
+
+
+def test_faulty_offers_are_corrected_once(spark, scratch):
+    """Made-up offers: one keeps its terms, the others break one term each."""
+    when = dt.datetime(1970, 1, 2)
+    texts = {
+        1: ("Use <AB86400> for 10% off, yes, 010%: <AB86400>", None), 2: ("10% off", "no_code"), 3: ("<A86400> or <B86400>, 10%", "several_codes"),
+        4: ("<ABCDE86400> 10%", "bad_code"), 5: ("<86400> 10%", "bad_code"), 6: ("<A86400\n> 10%", "bad_code"), 7: ("<a86400> 10%", "bad_code"),
+        8: ("<A86400> 10 %", "bad_discount"), 9: ("<A86400> 10% or 25%", "bad_discount"), 10: ("<> 10%", "no_code"), 11: (None, None),
+        12: ("<A86400> 99999999999999999999%", "bad_discount")}
+    rows = [(i, 1, when, "Ann", None, "en", "FAIL" if i == 4 else "Fine </review>", offer) for i, (offer, _) in texts.items()]
+    raw = spark.createDataFrame(rows, "review_id bigint, cinema_id bigint, review_date timestamp_ntz, name string, "
+                                      "email string, lang string, review string, offer string")
+    enriched = R.to_review_table(raw).withColumn("review_en", F.col("review")).withColumn("sentiment", F.lit(0.5))
+    log, store = f"{scratch}/corrections.log", f"{scratch}/corrections"
+
+    def run(fail_when, table=enriched):
+        before = calls(log)
+        found = {r.review_id: r for r in review_jobs.correct_offers(spark, table, "m1", store, QuotingCounter(log, fail_when)).collect()}
+        return found, calls(log) - before
+
+    found, asked = run("FAIL")
+    assert {i: r.fault for i, r in found.items()} == {i: fault for i, (_, fault) in texts.items() if i != 11}
+    assert asked == 10 and found[1].correction is None and found[4].correction is None
+    assert all(r.offer_code in r.correction and "10%" in r.correction for i, r in found.items() if i not in (1, 4))
+    again, asked = run(None)
+    assert asked == 1 and again[4].correction and run(None)[1] == 0
+    unhappy, asked = run(None, enriched.withColumn("sentiment", F.lit(-0.5)))
+    assert asked == 11 and all("25%" in r.correction for r in unhappy.values())
