@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import PUNCTUATION, blocks, mix, shingles, split_words
+from marquee.llm.words import PUNCTUATION, Words, blocks, mix, shingles, split_words
 from marquee.session import checkpointed
 
 SHINGLE_WORDS = 5
@@ -50,6 +50,15 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.array([found[np.argmin(mix(found ^ seed))] for seed in seeds], np.uint64)
 
 
+def _runs(words: Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and rows of the word runs of all ``sizes``, row by row."""
+    found, row = (np.concatenate(x) for x in zip(*(shingles(words, size) for size in sizes)))
+    if len(sizes) > 1:
+        order = np.argsort(row, kind="stable")
+        found, row = found[order], row[order]
+    return found, row
+
+
 def _signed(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, arrays)])
     flat = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
@@ -59,19 +68,21 @@ def _signed(arrays: list[np.ndarray]) -> pa.Array:
 def _item_table(items: DataFrame, containment: float, key: str, text: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1):
-            found, row = shingles(split_words(batch.column(1).to_pylist(), PUNCTUATION), SHINGLE_WORDS)
-            sets = [np.unique(found[row == i]) for i in range(batch.num_rows)]
+            words = split_words(batch.column(1).to_pylist(), PUNCTUATION)
+            sizes = np.minimum(words.per_row(), SHINGLE_WORDS)
+            runs = {int(size): shingles(words, int(size)) for size in np.unique(sizes[sizes > 0])}
+            sets = [np.unique(runs[n][0][runs[n][1] == i]) if n else [] for i, n in enumerate(sizes.tolist())]
             keep = [i for i, s in enumerate(sets) if len(s)]
             sets = [sets[i] for i in keep]
             marks = [signature(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(keep, pa.int64())), _signed(sets), _signed(marks),
-                 pa.array([least_hits(len(m), containment) for m in marks], pa.int32())],
-                ["item", "shingles", "signature", "need"])
+                 pa.array([least_hits(len(m), containment) for m in marks], pa.int32()), pa.array(sizes[keep], pa.int32())],
+                ["item", "shingles", "signature", "need", "words"])
 
     kind = items.schema[key].dataType.simpleString()
     rows = items.select(F.col(key).alias("key"), F.lower(text).alias("text"))
-    return rows.mapInArrow(run, f"item {kind}, shingles array<bigint>, signature array<bigint>, need int")
+    return rows.mapInArrow(run, f"item {kind}, shingles array<bigint>, signature array<bigint>, need int, words int")
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
@@ -93,20 +104,21 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.8,
                     item_key: str = "item_id", text: str = "text") -> DataFrame:
     """One row for each document and item it contains: both keys and ``containment``.
 
-    Words are runs of letters and digits, lower-cased. Items shorter than five
-    words have no shingle and take no part. Null texts hold nothing; repeated rows
+    Words are runs of letters and digits, lower-cased. An item shorter than five
+    words is looked for whole; one without words takes no part. Null texts hold nothing; repeated rows
     give one result; rows without a key give results with a null key. Two bitmaps
     of fixed size are broadcast, never the items.
     """
     table = checkpointed(_item_table(items, containment, item_key, text))
     marks = table.select("item", "need", F.size("shingles").alias("size"), F.explode("signature").alias("h"))
+    sizes = sorted(r["words"] for r in table.select("words").distinct().collect()) or [SHINGLE_WORDS]
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((_filter(marks), _filter(table.select(F.explode("shingles").alias("h")))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_signature, in_item = shared.value
         for batch in blocks(batches, 1):
-            found, row = shingles(split_words(batch.column(1).to_pylist(), PUNCTUATION), SHINGLE_WORDS)
+            found, row = _runs(split_words(batch.column(1).to_pylist(), PUNCTUATION), sizes)
             hit = _in_filter(in_signature, found)
             docs_hit = np.unique(row[hit])
             starts, ends = np.searchsorted(row, docs_hit), np.searchsorted(row, docs_hit, side="right")

@@ -14,7 +14,7 @@ def test_matches_brute_force(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefg", k=4))
     items = [(i, " ".join(word() for _ in range(rng.choice((6, 12, 40, 150, 700))))) for i in range(40)]
-    items += [(100, None), (101, "too short"), (102, items[0][1])]
+    items += [(100, None), (101, "never there"), (102, items[0][1]), (103, " ".join(items[3][1].split()[:3])), (104, items[4][1].split()[1]), (105, "?!")]
     docs = [(0, None), (1, ""), (None, items[3][1])]
     for i in range(2, 160):
         words = [word() for _ in range(rng.choice((5, 300, 4000)))]
@@ -27,15 +27,16 @@ def test_matches_brute_force(spark):
         docs.append((i, ", ".join(words[:at] + held + words[at:]).upper() if i % 5 else " ".join(words)))
     expected = {}
     for key, text in docs:
-        have = plain(text)
+        runs = {size: plain(text, size) for size in range(1, 6)}
         for item, of in items:
-            want = plain(of)
+            size = min(5, len((of or "").split()))
+            want, have = plain(of, size), runs.get(size, set())
             if want and len(want & have) >= 0.8 * len(want):
                 expected[key, item] = len(want & have) / len(want)
     found = contamination.contained_items(spark.createDataFrame(docs + docs[:20], "doc_id bigint, text string"),
                                           spark.createDataFrame(items, "item_id bigint, text string")).collect()
     assert {(r[0], r[1]): r[2] for r in found} == expected
-    assert len(found) == len(expected) > 60
+    assert len(found) == len(expected) > 60 and {103, 104} <= {r[1] for r in found}
 
 
 def test_empty_tables(spark, odd, empty):
