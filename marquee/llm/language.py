@@ -118,8 +118,8 @@ def _prefix(text: str) -> np.ndarray:
 
 
 def _letters(text: str) -> F.Column:
-    """Lower-case runs of letters, separated by blanks."""
-    return F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case runs of letters with their marks, separated by blanks. Marks without a letter are left out."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"^\p{M}+|[^\p{L}\p{M}]+\p{M}*", " "))
 
 
 def has_letters(text: str = "text") -> F.Column:

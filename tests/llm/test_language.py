@@ -42,3 +42,9 @@ def test_held_out_accuracy(spark):
     docs = queries.read(spark, folder, "documents").select("doc_id", "lang")
     held = queries.document_languages(spark, folder).where("held_out and lang_pred <> 'und'").join(docs, "doc_id").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in held) >= 0.97 * len(held) > 100
+
+
+def test_marks_alone_are_no_letters(spark):
+    rows = [("\u0301",), ("! \u0301\u0302 1\u0301",), ("e\u0301",), ("\u0301 a",), ("",), (None,)]
+    found = spark.createDataFrame(rows, "text string").select(language.has_letters()).collect()
+    assert [r[0] for r in found] == [False, False, True, True, False, False]
