@@ -138,3 +138,10 @@ def test_restatement_counts_the_version_current_at_the_cutoff(spark, cinemas, sc
     assert (r.ticket_date, r.first_qty, r.final_qty) == (day, 3 + 1, 3 + 4 + 5)
     assert (r.first_amount, r.final_amount) == (Decimal("40.00"), Decimal("120.00"))
     assert r.late_sales == 2
+
+
+def test_sales_are_dealt_out_before_they_are_grouped(spark, capsys):
+    raw = spark.createDataFrame([], SCHEMAS["ticket_sales"])
+    S.latest_versions(S.settlements(raw)).explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert len(before_shuffle) == 2 and "Aggregate" not in before_shuffle[1]
