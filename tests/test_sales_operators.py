@@ -145,3 +145,10 @@ def test_sales_are_dealt_out_before_they_are_grouped(spark, capsys):
     S.latest_versions(S.settlements(raw)).explain()
     before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
     assert len(before_shuffle) == 2 and "Aggregate" not in before_shuffle[1]
+
+
+def test_more_settlements_make_more_tasks_not_larger_ones(spark, cinemas, monkeypatch):
+    monkeypatch.setattr(S, "SETTLEMENTS_PER_TASK", 10)
+    clean, _ = S.ingest(frame(spark, [sale(i) for i in range(1000)]), cinemas)
+    sizes = [r["count"] for r in clean.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 40
