@@ -67,8 +67,9 @@ class WordTable:
             if len(self.ids) + len(new) > self.size:
                 self.ids.clear()
                 new = list(set(words))
-            # Behind a newline the library adds no marker of its own to the word.
-            for word, ids in zip(new, self.sp.encode(["\n" + w for w in new])):
+            # Behind a newline the library adds no marker of its own to the word. For a list it would
+            # start threads anew at each call, which takes longer than a text's few new words.
+            for word, ids in zip(new, self.sp.encode(["\n" + w for w in new], num_threads=1)):
                 self.ids[word] = np.array(ids[2:], np.int32).tobytes()
             out.append(b"".join(map(self.ids.__getitem__, words)))
         return out

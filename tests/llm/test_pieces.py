@@ -24,3 +24,11 @@ def test_any_text_matches_the_library(texts):
     table = pieces.WordTable(model, size=20)
     expected = [table.sp.encode(t) for t in texts]
     assert [list(memoryview(x).cast("i")) for x in table.encode(texts)] == expected
+
+
+def test_a_few_new_words_start_no_threads(vocabulary):
+    table, calls = pieces.WordTable(vocabulary), []
+    encode = table.sp.encode
+    table.sp = type("Recorded", (), {"encode": lambda _, words, **how: calls.append(how) or encode(words, **how)})()
+    table.encode(["some words", "more words"])
+    assert calls == [{"num_threads": 1}] * 2
